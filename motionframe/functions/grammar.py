@@ -22,12 +22,19 @@ from pyspark.sql import functions as F
 TRIM_CHARS = r"[\x00-\x20]"
 
 # The Java Double.valueOf grammar for trimmed text, as a Java regular expression.
-JAVA_DOUBLE_PATTERN = (
-    r"^[+-]?(?:NaN|Infinity|"
+JAVA_DOUBLE_BODY = (
+    r"[+-]?(?:NaN|Infinity|"
     r"(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
     r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)"
-    r"[fFdD]?)$"
+    r"[fFdD]?)"
 )
+JAVA_DOUBLE_PATTERN = rf"^{JAVA_DOUBLE_BODY}$"
+
+# A whole valid reading line: three free text fields, three numbers (each
+# optionally padded with trim characters), then optionally more fields.
+# Matching the line once is cheaper than splitting it and matching each field.
+_NUMBER_FIELD = rf"{TRIM_CHARS}*{JAVA_DOUBLE_BODY}{TRIM_CHARS}*"
+VALID_LINE_PATTERN = rf"(?s)^[^,]*,[^,]*,[^,]*,{_NUMBER_FIELD},{_NUMBER_FIELD},{_NUMBER_FIELD}(?:,.*)?$"
 
 # The six fields of a reading, in line order.
 READING_FIELDS = ("user", "activity", "timestamp", "xaxis", "yaxis", "zaxis")
@@ -59,39 +66,42 @@ def java_double(text: Column) -> Column:
     return F.when(trimmed.rlike(JAVA_DOUBLE_PATTERN), value)
 
 
+def checked_double(text: Column) -> Column:
+    """The double of text already known to read as one: trim, drop the suffix, cast."""
+    bare = F.regexp_replace(text, rf"^{TRIM_CHARS}+|[fFdD]?{TRIM_CHARS}*$", "")
+    return bare.try_cast("double")
+
+
+def is_valid_line(line: Column) -> Column:
+    """True when ``line`` is a valid reading line; false for NULL."""
+    return F.coalesce(line.rlike(VALID_LINE_PATTERN), F.lit(False))
+
+
 def split_line(line: Column) -> Column:
     """Split on every comma, keeping empty trailing fields."""
     return F.split(line, ",", -1)
 
 
-def reading_columns(parts: Column) -> dict[str, Column]:
-    """Typed reading columns, validity and reject reason from split fields."""
+def parse_lines(df: DataFrame, line_col: str = "value") -> DataFrame:
+    """Add the six reading fields, ``is_valid`` and ``reject_reason`` to ``df``.
+
+    Validity is one pattern match over the whole line; the fields come from a
+    single split, and the numbers are cast only on valid lines.
+    """
+    line = F.col(line_col)
+    parts = split_line(line)
+    is_valid = is_valid_line(line)
     texts = {name: F.get(parts, i) for i, name in enumerate(TEXT_FIELDS)}
-    raw_axes = [F.get(parts, i) for i in range(3, 6)]
-    axes = {name: java_double(raw) for name, raw in zip(AXIS_FIELDS, raw_axes)}
-    enough = F.size(parts) >= 6
-    numbers_ok = F.lit(True)
-    for raw in raw_axes:
-        numbers_ok = numbers_ok & is_java_double(raw)
-    is_valid = F.coalesce(enough & numbers_ok, F.lit(False))
+    axes = {
+        name: F.when(is_valid, checked_double(F.get(parts, i)))
+        for i, name in zip(range(3, 6), AXIS_FIELDS)
+    }
     reason = (
         F.when(is_valid, F.lit(None).cast("string"))
-        .when(~F.coalesce(enough, F.lit(False)), F.lit(TOO_FEW_FIELDS))
+        .when(F.coalesce(F.size(parts) < 6, F.lit(True)), F.lit(TOO_FEW_FIELDS))
         .otherwise(F.lit(BAD_NUMBER))
     )
-    return {**texts, **axes, "is_valid": is_valid, "reject_reason": reason}
-
-
-def parse_lines(df: DataFrame, line_col: str = "value") -> DataFrame:
-    """Add the six reading fields, ``is_valid`` and ``reject_reason`` to ``df``.
-
-    The line is split once into a helper column so that the three field parses
-    share one split; the helper is dropped again.
-    """
-    parts = "__parts"
-    with_parts = df.withColumn(parts, split_line(F.col(line_col)))
-    cols = reading_columns(F.col(parts))
-    return with_parts.withColumns(cols).drop(parts)
+    return df.withColumns({**texts, **axes, "is_valid": is_valid, "reject_reason": reason})
 
 
 def fail_on_invalid(df: DataFrame, line_col: str = "value") -> DataFrame:
