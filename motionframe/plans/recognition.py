@@ -9,6 +9,8 @@ data in parallel and never gathers it on the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionframe.operators import ingest
+from motionframe.session import new_run_dir
 from motionframe.sources.tables import sensor_lines
 
 # The six activity labels the classifier learns, as written in readings.
@@ -67,8 +70,14 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def activity_recognition(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the training lines and return predictions for the held-out ones."""
-    readings = labelled_readings(sensor_lines(spark, folder))
-    training, test = split_holdout(readings)
+    """Train on the training lines and return predictions for the held-out ones.
+
+    The labelled readings (five narrow columns) are written once to the
+    shared folder and read back, so the several passes of indexing, split
+    finding and tree growing scan that table instead of re-parsing raw lines.
+    """
+    path = os.path.join(new_run_dir(spark, "recognition"), "labelled")
+    labelled_readings(sensor_lines(spark, folder)).write.parquet(path)
+    training, test = split_holdout(spark.read.parquet(path))
     model = train(training)
     return predict(model, test)
