@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionframe.functions.grammar import HEADER_LINE, VALID_LINE_PATTERN
 from motionframe.operators import ingest, stats, windows
 from motionframe.session import new_run_dir
 from motionframe.sources.tables import sensor_lines
@@ -138,3 +139,39 @@ def activity_sliding_window_stats(spark: SparkSession, folder: str) -> DataFrame
 def empty_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding windows without valid readings between the first and last occupied one."""
     return windows.empty_windows(spark, valid(spark, folder), "arrived_at")
+
+
+# Reference SQL (DuckDB dialect) over a ``sensor_lines`` view, stating what the
+# validity-only reports above return; tests compare the jobs with them.
+_VALID = f"regexp_matches(value, '{VALID_LINE_PATTERN}')"
+
+ACTIVITY_COUNTS_SQL = f"""
+SELECT string_split(value, ',')[2] AS activity, count(*) AS reading_count
+FROM sensor_lines WHERE {_VALID} GROUP BY 1
+"""
+
+PARSE_ERROR_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE {_VALID}) AS valid_lines,
+       count(*) FILTER (WHERE NOT {_VALID}) AS invalid_lines
+FROM sensor_lines
+"""
+
+INGEST_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, value,
+       CASE WHEN len(string_split(value, ',')) < 6 THEN 'too_few_fields' ELSE 'bad_number' END AS reason
+FROM sensor_lines WHERE NOT {_VALID}
+"""
+
+FILE_INGEST_AUDIT_SQL = f"""
+SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS line_count,
+       count(*) FILTER (WHERE {_VALID}) AS valid_count,
+       count(*) FILTER (WHERE NOT {_VALID}) AS invalid_count,
+       coalesce(bool_or(line_no = 1 AND value IN ('{HEADER_LINE}', '{HEADER_LINE}' || chr(13))), false)
+         AS header_first
+FROM sensor_lines GROUP BY file_name
+"""
+
+DUPLICATE_LINE_REPORT_SQL = f"""
+SELECT value, count(*) AS copies, count(DISTINCT file_name) AS file_count
+FROM sensor_lines WHERE {_VALID} GROUP BY value HAVING count(*) > 1
+"""

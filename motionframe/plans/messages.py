@@ -155,3 +155,11 @@ def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
         "watermark",
         (F.unix_millis("watermark") - F.unix_millis("event_time")).alias("behind_ms"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``sensor_messages`` view.
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT "partition", "value", count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset
+FROM sensor_messages WHERE "value" IS NOT NULL
+GROUP BY "partition", "value" HAVING count(*) > 1
+"""

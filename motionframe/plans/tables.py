@@ -130,3 +130,14 @@ def tolerant_sum_report(spark: SparkSession, folder: str, key: str = "activity")
 def replay_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line as a keyless message, one trailing CR removed."""
     return replay.line_messages(sensor_lines(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over views of the catalog table and the log records.
+CATALOG_AXIS_STATS_SQL = catalog.CATALOG_AXIS_STATS_SQL.format(table="reading_table")
+
+CATALOG_DUPLICATE_ROWS_SQL = """
+SELECT "user", activity, "timestamp", xaxis, yaxis, zaxis, count(*) AS copies
+FROM reading_table GROUP BY ALL HAVING count(*) > 1
+"""
+
+AVRO_RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM reading_log"
