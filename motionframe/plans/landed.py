@@ -92,12 +92,24 @@ def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def batch_reading_summary(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Strict read; overall x avg/min/max beside counts of the first ``n`` activities.
 
-    The overall statistics are a one-row aggregate joined to every activity
-    row; a cross join with a single-row side is a broadcast of one row.
+    One aggregate per activity (count, x sum, min, max) feeds both outputs:
+    the overall statistics merge those rows, and the activity counts are
+    their first ``n`` keys. The per-activity rows are checkpointed to the
+    shared checkpoint folder, so the lines are scanned once for both.
     """
     readings = ingest.strict_readings(sensor_lines(spark, folder), keep=())
-    counts = stats.first_by_key(stats.counts_by(readings, "activity"), "activity", n)
-    overall = stats.x_stats(readings)
+    per_activity = readings.groupBy("activity").agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.sum("xaxis").alias("x_sum"),
+        F.min("xaxis").alias("x_min"),
+        F.max("xaxis").alias("x_max"),
+    ).checkpoint()
+    overall = per_activity.agg(
+        (F.sum("x_sum") / F.sum("reading_count")).alias("x_avg"),
+        F.min("x_min").alias("x_min"),
+        F.max("x_max").alias("x_max"),
+    )
+    counts = stats.first_by_key(per_activity.select("activity", "reading_count"), "activity", n)
     return counts.crossJoin(F.broadcast(overall))
 
 

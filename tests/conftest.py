@@ -16,8 +16,12 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="motionframe-tests-"))
+    path = session.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = tempfile.mkdtemp(prefix="motionframe-tests-")
+        session.conf.set("spark.checkpoint.dir", path)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(path)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

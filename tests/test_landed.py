@@ -172,3 +172,26 @@ def test_strict_jobs_fail_on_dirty_lines(spark, folder):
         landed.strict_ingest(spark, folder).collect()
     with pytest.raises(Exception, match="invalid reading line"):
         landed.sql_axis_stats(spark, folder).collect()
+
+
+def test_strict_jobs_on_clean_lines(spark, small_dir, tmp_path):
+    rows = pq.read_table(os.path.join(small_dir, "sensor_lines.parquet")).to_pylist()
+    clean = [r for r in rows if read_reading_line(r["value"]) is not None]
+    folder = str(tmp_path)
+    from motionframe.operators.ingest import parsed_lines
+
+    src = spark.read.parquet(os.path.join(small_dir, "sensor_lines.parquet"))
+    parsed_lines(src).filter("is_valid").select(*src.columns).write.parquet(os.path.join(folder, "sensor_lines.parquet"))
+    xs = [read_reading_line(r["value"])[3] for r in clean]
+    counts = defaultdict(int)
+    for r in clean:
+        counts[read_reading_line(r["value"])[1]] += 1
+    got = landed.batch_reading_summary(spark, folder).collect()
+    assert sorted(r.activity for r in got) == sorted(counts)[:100]
+    for r in got:
+        assert r.reading_count == counts[r.activity]
+        assert _same(r.x_max, math.nan if any(math.isnan(x) for x in xs) else max(xs))
+        assert _same(r.x_avg, sum(xs) / len(xs))
+    sql = landed.sql_axis_stats(spark, folder).first()
+    assert _same(sql.x_avg, sum(xs) / len(xs))
+    assert landed.strict_ingest(spark, folder).count() == len(clean)
