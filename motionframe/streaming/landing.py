@@ -128,6 +128,33 @@ def window_stats_query(lines: DataFrame, strict: bool = True, length: int = 30,
     return windows.sliding_stats(parsed(lines, strict), "arrived_at", length=length, slide=slide)
 
 
+def start_line_ingest(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = False,
+    trigger_seconds: int = 10,
+) -> StreamingQuery:
+    """Stream landed lines into the readings and quarantine tables.
+
+    The file sink writes both outcomes in one pass, partitioned by
+    ``outcome``, and its commit log makes the output exactly once across
+    restarts; read the two sides with ``ingest.readings_part`` and
+    ``ingest.quarantine_part``.
+    """
+    writer = (
+        ingest.split_outcomes(lines)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("outcome")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds"
+    )
+    return writer.start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

@@ -135,3 +135,45 @@ def test_user_sums_stream_restart_equals_batch(spark, scratch, data_dir):
 def test_java_reader_sanity():
     assert read_java_double(" 0x1p3f ") == 8.0
     assert read_java_double("inf") is None
+
+
+def test_stream_ingest_and_windows_equal_batch(spark, scratch, data_dir):
+    from motionframe.operators import ingest
+    from motionframe.plans import landed
+
+    folder = os.path.join(data_dir, "sf0.001")
+    src = spark.read.parquet(os.path.join(folder, "sensor_lines.parquet"))
+    landing_dir = os.path.join(scratch, "landing")
+    src.repartition(3).write.parquet(landing_dir)
+    out = os.path.join(scratch, "ingest")
+    stream = landing.line_record_stream(spark, landing_dir, max_files_per_trigger=1)
+    landing.run_to_end(landing.start_line_ingest(stream, out, os.path.join(scratch, "ck1"), available_now=True))
+    written = spark.read.parquet(out)
+    batch_valid = landed.valid(spark, folder)
+    assert ingest.readings_part(written).exceptAll(batch_valid).count() == 0
+    assert ingest.readings_part(written).count() == batch_valid.count()
+    assert ingest.quarantine_part(written).count() == landed.ingest_rejects(spark, folder).count()
+
+    win_out = os.path.join(scratch, "windows")
+    stream = landing.line_record_stream(spark, landing_dir, max_files_per_trigger=1)
+    query = landing.start_update_job(
+        landing.window_stats_query(stream, strict=False), win_out, os.path.join(scratch, "ck2"), available_now=True
+    )
+    landing.run_to_end(query)
+    streamed = {r.window_start: r.reading_count for r in landing.latest_rows(spark, win_out, ["window_start"]).collect()}
+    batch = {r.window_start: r.reading_count for r in landed.sliding_window_stats(spark, folder).collect()}
+    assert streamed == batch
+
+
+def test_text_file_stream_reads_metadata(spark, scratch):
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("7,Walking,100,0.5,1,2\nbad\n")
+    stream = landing.text_file_stream(spark, folder)
+    out = os.path.join(scratch, "out")
+    landing.run_to_end(
+        landing.start_update_job(landing.running_stats_query(stream), out, os.path.join(scratch, "ck"), available_now=True)
+    )
+    row = landing.latest_rows(spark, out, []).first()
+    assert (row.reading_count, row.x_avg) == (1, 0.5)
