@@ -43,7 +43,7 @@ def split_holdout(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings.filter(~test), readings.filter(test)
 
 
-def train(training: DataFrame, trees: int = 40, depth: int = 10, seed: int = 7):
+def train(training: DataFrame, trees: int = 20, depth: int = 10, seed: int = 7):
     """Fit label indexing, feature assembly and a random forest on ``training``."""
     indexer = StringIndexer(inputCol="activity", outputCol="label").setStringOrderType("alphabetAsc")
     label_model = indexer.fit(training)
