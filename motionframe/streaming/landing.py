@@ -123,9 +123,47 @@ def user_sums_query(lines: DataFrame, strict: bool = False, with_count: bool = T
     return sums if with_count else sums.select("user", "x_sum")
 
 
-def window_stats_query(lines: DataFrame, strict: bool = True, length: int = 30, slide: int = 10) -> DataFrame:
-    """Sliding-window statistics over arrival time."""
-    return windows.sliding_stats(parsed(lines, strict), "arrived_at", length=length, slide=slide)
+def window_stats_query(
+    lines: DataFrame,
+    strict: bool = True,
+    length: int = 30,
+    slide: int = 10,
+    watermark: str | None = None,
+) -> DataFrame:
+    """Sliding-window statistics over arrival time.
+
+    With ``watermark`` (for example ``"1 hour"``) the state of windows that
+    far behind the latest arrival is released; without it every window stays
+    open, which is exact for replays whose files land out of order.
+    """
+    readings = parsed(lines, strict)
+    if watermark:
+        readings = readings.withWatermark("arrived_at", watermark)
+    return windows.sliding_stats(readings, "arrived_at", length=length, slide=slide)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk).
+
+    Per-user sums and per-window aggregates keep one row per key for as long
+    as the query runs; RocksDB holds large state without JVM heap pressure.
+    Call before starting the queries.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def compact(spark: SparkSession, out: str, keys: Sequence[str], dest: str) -> DataFrame:
+    """Write the current aggregate of ``out`` to ``dest`` as one snapshot table.
+
+    A long-running query adds a folder per batch; reading from a periodic
+    snapshot instead of all batch folders keeps reads proportional to the
+    number of keys.
+    """
+    latest_rows(spark, out, keys).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 def start_line_ingest(
