@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionframe.functions.grammar import HEADER_LINE, VALID_LINE_PATTERN
+from motionframe.functions.text import parse_event_time
 from motionframe.operators import ingest, stats, windows
 from motionframe.session import new_run_dir
 from motionframe.sources.tables import sensor_lines
@@ -187,3 +188,39 @@ DUPLICATE_LINE_REPORT_SQL = f"""
 SELECT value, count(*) AS copies, count(DISTINCT file_name) AS file_count
 FROM sensor_lines WHERE {_VALID} GROUP BY value HAVING count(*) > 1
 """
+
+
+def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: how far its clock-time readings lag the file's arrival.
+
+    Only valid lines whose timestamp field is a ``yyyy-MM-dd HH:mm:ss`` UTC
+    time count (device counters carry no clock). Lags are in seconds; the
+    median is approximate (rank error at most 1/1000 of the file's lines).
+    Used to size the watermark of event-time streams over the landing folder.
+    """
+    readings = valid(spark, folder).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    timed = readings.filter(F.col("event_time").isNotNull()).withColumn(
+        "lag_s", F.unix_seconds("arrived_at") - F.unix_seconds("event_time")
+    )
+    return timed.groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("timed_lines"),
+        F.min("lag_s").alias("min_lag_s"),
+        F.percentile_approx("lag_s", 0.5, 1000).alias("median_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+    )
+
+
+def activity_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity labels as written, with a folded form and reading counts.
+
+    The folded form trims, lower-cases and collapses inner white space, so
+    labels that differ only in spelling share it; ``variants`` counts the
+    distinct written labels behind each folded form.
+    """
+    counts = stats.counts_by(valid(spark, folder), "activity")
+    folded = counts.withColumn(
+        "folded", F.lower(F.regexp_replace(F.trim(F.col("activity")), r"\s+", " "))
+    )
+    per_fold = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
+    return folded.join(per_fold, "folded").select("activity", "folded", "reading_count", "variants")

@@ -163,3 +163,22 @@ SELECT "partition", "value", count(*) AS copies, min("offset") AS first_offset,
 FROM sensor_messages WHERE "value" IS NOT NULL
 GROUP BY "partition", "value" HAVING count(*) > 1
 """
+
+
+def message_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: how far broker time runs ahead of event time.
+
+    Over usable messages, the count, the share more than two minutes behind
+    (what a two-minute watermark would risk) and approximate median, 99th
+    percentile and maximum of the lag in seconds.
+    """
+    readings = usable(spark, folder).withColumn(
+        "lag_s", F.unix_seconds("broker_time") - F.unix_seconds("event_time")
+    )
+    return readings.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg((F.col("lag_s") > WATERMARK_DELAY_S).cast("double")).alias("share_over_delay"),
+        F.percentile_approx("lag_s", 0.5, 1000).alias("median_lag_s"),
+        F.percentile_approx("lag_s", 0.99, 1000).alias("p99_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+    )

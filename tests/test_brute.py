@@ -136,3 +136,60 @@ def test_deduplicated_minute_sums(spark, folder):
     assert got.keys() == counts.keys()
     for k, r in got.items():
         assert r.reading_count == counts[k] and _same(r.x_sum, sums[k])
+
+
+def test_file_arrival_lag(spark, folder):
+    from motionframe.plans import landed
+    from test_messages import _event_time
+
+    lines = pq.read_table(os.path.join(folder, "sensor_lines.parquet")).to_pylist()
+    lags = defaultdict(list)
+    for r in lines:
+        p = read_reading_line(r["value"])
+        et = _event_time(p[2]) if p else None
+        if et is not None:
+            lags[r["file_name"]].append(int((_utc(r["arrived_at"]) - et).total_seconds()))
+    got = {r.file_name: r for r in landed.file_arrival_lag(spark, folder).collect()}
+    assert got.keys() == lags.keys()
+    for name, vals in lags.items():
+        r = got[name]
+        vals.sort()
+        assert (r.timed_lines, r.min_lag_s, r.max_lag_s) == (len(vals), vals[0], vals[-1])
+        below = sum(1 for v in vals if v < r.median_lag_s)
+        upto = sum(1 for v in vals if v <= r.median_lag_s)
+        assert below - 0.01 * len(vals) <= 0.5 * len(vals) <= upto + 0.01 * len(vals) + 1
+
+
+def test_activity_label_variants(spark, folder):
+    import re
+
+    from motionframe.plans import landed
+
+    lines = pq.read_table(os.path.join(folder, "sensor_lines.parquet")).to_pylist()
+    counts = defaultdict(int)
+    for r in lines:
+        p = read_reading_line(r["value"])
+        if p:
+            counts[p[1]] += 1
+    fold = {a: re.sub(r"[ \t\n\x0b\f\r]+", " ", a.strip(" ")).lower() for a in counts}
+    variants = defaultdict(int)
+    for f in fold.values():
+        variants[f] += 1
+    got = {r.activity: r for r in landed.activity_label_variants(spark, folder).collect()}
+    assert got.keys() == counts.keys()
+    for a, r in got.items():
+        assert (r.folded, r.reading_count, r.variants) == (fold[a], counts[a], variants[fold[a]])
+
+
+def test_message_delivery_lag(spark, folder):
+    rows = pq.read_table(os.path.join(folder, "sensor_messages.parquet")).to_pylist()
+    lags = defaultdict(list)
+    for r, p, et in _usable(rows):
+        broker = _utc(r["timestamp"])
+        lags[r["partition"]].append(int(broker.timestamp()) - int(et.timestamp()))
+    got = {r.partition: r for r in plan.message_delivery_lag(spark, folder).collect()}
+    assert got.keys() == lags.keys()
+    for part, vals in lags.items():
+        r = got[part]
+        assert (r.messages, r.max_lag_s) == (len(vals), max(vals))
+        assert _same(r.share_over_delay, sum(v > 120 for v in vals) / len(vals))
