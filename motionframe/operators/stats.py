@@ -111,3 +111,15 @@ def quantiles_by(
     return grouped.select(
         key, "reading_count", *[F.col("qs")[i].alias(name) for i, name in enumerate(names)]
     )
+
+
+def summary_lines(stats_row: DataFrame, measure_label: str = "x") -> DataFrame:
+    """Labelled text for a one-row statistics frame (count, avg, min, max as present).
+
+    For display next to the numbers; values are written in full precision.
+    """
+    parts = []
+    for name, label in (("reading_count", "count"), ("x_avg", "avg"), ("x_min", "min"), ("x_max", "max")):
+        if name in stats_row.columns:
+            parts.append(F.concat(F.lit(f"{label} {measure_label}: "), F.coalesce(F.col(name).cast("string"), F.lit("none"))))
+    return stats_row.select("*", F.concat_ws(", ", *parts).alias("summary"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,3 +46,21 @@ def reading_table(spark: SparkSession, folder: str) -> DataFrame:
 def user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user totals kept from earlier runs."""
     return read_table(spark, folder, "user_totals")
+
+
+def landed_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw landed text files as lines: file_name, arrived_at, value.
+
+    One row per line, split by Spark's text reader (large files are read in
+    parallel splits); the file path and modification time come from the file
+    metadata. Positions within a file are not known to a split reader, so
+    ``line_id`` and ``line_no`` are NULL.
+    """
+    raw = spark.read.text(folder)
+    return raw.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        "value",
+    )

@@ -177,3 +177,34 @@ def test_text_file_stream_reads_metadata(spark, scratch):
     )
     row = landing.latest_rows(spark, out, []).first()
     assert (row.reading_count, row.x_avg) == (1, 0.5)
+
+
+def test_text_files_batch_reader_and_summary(spark, scratch):
+    from motionframe.operators import ingest, stats
+    from motionframe.sources.tables import landed_text_files
+
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("7,Walking,100,1,1,2\n7,Walking,100,3,1,2\nuser,activity,timestamp,xaxis,yaxis,zaxis\n")
+    lines = landed_text_files(spark, folder)
+    assert lines.count() == 3
+    row = stats.summary_lines(stats.running_stats(ingest.valid_readings(lines))).first()
+    assert row.summary == "count x: 2, avg x: 2.0, min x: 1.0, max x: 3.0"
+
+
+def test_message_sliding_stream_equals_batch(spark, scratch, data_dir):
+    from motionframe.plans import messages as mplan
+    from motionframe.streaming import messages as ms
+
+    folder = os.path.join(data_dir, "sf0.001")
+    topic = os.path.join(scratch, "topic")
+    spark.read.parquet(os.path.join(folder, "sensor_messages.parquet")).repartition(2).write.parquet(topic)
+    out = os.path.join(scratch, "out")
+    stream = ms.message_file_stream(spark, topic, max_files_per_trigger=1)
+    landing.run_to_end(
+        landing.start_update_job(ms.sliding_stats_stream(stream), out, os.path.join(scratch, "ck"), available_now=True)
+    )
+    streamed = {r.window_start: r.reading_count for r in landing.latest_rows(spark, out, ["window_start"]).collect()}
+    batch = {r.window_start: r.reading_count for r in mplan.message_sliding_window_stats(spark, folder).collect()}
+    assert streamed == batch
