@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,9 +102,18 @@ def start_update_job(
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """The current aggregate: for every key, its row from the latest batch."""
-    written = spark.read.parquet(out)
+def latest_rows(spark: SparkSession, out: str, keys: Sequence[str], empty_schema: str | None = None) -> DataFrame:
+    """The current aggregate: for every key, its row from the latest batch.
+
+    A query that has not finished a batch yet has written nothing; then the
+    result is empty (with ``empty_schema``, when given).
+    """
+    try:
+        written = spark.read.parquet(out)
+    except AnalysisException:
+        if empty_schema is None:
+            raise
+        return spark.createDataFrame([], empty_schema)
     values = [c for c in written.columns if c not in (*keys, "batch_id")]
     if not keys:
         latest = written.agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
@@ -112,11 +122,21 @@ def latest_rows(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame
     return latest.select(*keys, "r.*")
 
 
+RUNNING_STATS_SCHEMA = "reading_count bigint, x_avg double, x_min double, x_max double"
+
+
 def running_stats_query(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Count and x avg/min/max over every line since the start."""
     return stats.running_stats(parsed(lines, strict))
 
 
+def current_running_stats(spark: SparkSession, out: str) -> DataFrame:
+    """The latest running statistics; a count of 0 and NULLs before any reading."""
+    latest = latest_rows(spark, out, [], RUNNING_STATS_SCHEMA)
+    zero = spark.createDataFrame([(0, None, None, None)], RUNNING_STATS_SCHEMA)
+    return latest.unionByName(zero).orderBy(F.col("reading_count").desc()).limit(1)
+
+
 def user_sums_query(lines: DataFrame, strict: bool = False, with_count: bool = True) -> DataFrame:
     """Running x sum (and count) per user; state is kept for every user."""
     sums = stats.sums_by(parsed(lines, strict), "user")

@@ -208,3 +208,29 @@ def test_message_sliding_stream_equals_batch(spark, scratch, data_dir):
     streamed = {r.window_start: r.reading_count for r in landing.latest_rows(spark, out, ["window_start"]).collect()}
     batch = {r.window_start: r.reading_count for r in mplan.message_sliding_window_stats(spark, folder).collect()}
     assert streamed == batch
+
+
+def test_running_stats_before_any_reading(spark, scratch):
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    stream = landing.line_record_stream(spark, folder)
+    out = os.path.join(scratch, "out")
+    landing.run_to_end(
+        landing.start_update_job(landing.running_stats_query(stream), out, os.path.join(scratch, "ck"), available_now=True)
+    )
+    row = landing.current_running_stats(spark, out).collect()
+    assert [tuple(r) for r in row] == [(0, None, None, None)]
+
+
+def test_running_stats_after_readings(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    spark.createDataFrame(
+        [(1, "f", 1, None, "7,W,t,1,0,0"), (2, "f", 2, None, "7,W,t,64,0,0"), (3, "f", 3, None, "junk")],
+        landing.LINE_RECORD_SCHEMA,
+    ).write.parquet(folder)
+    out = os.path.join(scratch, "out")
+    stream = landing.line_record_stream(spark, folder)
+    landing.run_to_end(
+        landing.start_update_job(landing.running_stats_query(stream), out, os.path.join(scratch, "ck"), available_now=True)
+    )
+    assert [tuple(r) for r in landing.current_running_stats(spark, out).collect()] == [(2, 32.5, 1.0, 64.0)]
