@@ -93,10 +93,10 @@ def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def batch_reading_summary(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Strict read; overall x avg/min/max beside counts of the first ``n`` activities.
 
-    One aggregate per activity (count, x sum, min, max) feeds both outputs:
-    the overall statistics merge those rows, and the activity counts are
-    their first ``n`` keys. The per-activity rows are checkpointed to the
-    shared checkpoint folder, so the lines are scanned once for both.
+    One aggregate per activity (count, x sum, min, max) feeds both outputs.
+    It is checkpointed to the shared checkpoint folder, so the lines are
+    scanned once; the overall statistics merge its rows into three numbers,
+    which are attached to the first ``n`` activity counts as constants.
     """
     readings = ingest.strict_readings(sensor_lines(spark, folder), keep=())
     per_activity = readings.groupBy("activity").agg(
@@ -109,9 +109,13 @@ def batch_reading_summary(spark: SparkSession, folder: str, n: int = 100) -> Dat
         (F.sum("x_sum") / F.sum("reading_count")).alias("x_avg"),
         F.min("x_min").alias("x_min"),
         F.max("x_max").alias("x_max"),
-    )
+    ).first()
     counts = stats.first_by_key(per_activity.select("activity", "reading_count"), "activity", n)
-    return counts.crossJoin(F.broadcast(overall))
+    return counts.select(
+        "activity",
+        "reading_count",
+        *[F.lit(overall[name]).cast("double").alias(name) for name in ("x_avg", "x_min", "x_max")],
+    )
 
 
 SQL_AXIS_STATS = "SELECT avg(xaxis) AS x_avg, min(xaxis) AS x_min, max(xaxis) AS x_max FROM {view}"

@@ -123,16 +123,25 @@ def with_batch_watermark(readings: DataFrame, delay_s: int = WATERMARK_DELAY_S)
     Batches are epoch-aligned one-minute spans of broker time. A batch's
     watermark is the latest event time of all earlier batches minus the
     delay, which is what a streaming aggregate with ``withWatermark`` applies
-    when each batch carries one minute of the topic. The per-batch maxima
-    form a table with one row per minute of the covered span, so the running
-    maximum over them is small whatever the message volume.
+    when each batch carries one minute of the topic; a message at or before
+    it is late.
+
+    The running maximum is taken over per-batch maxima (one row per minute of
+    the covered span, however many messages), in two levels: within each day,
+    partitioned by day, and across the per-day maxima (one row per day).
     """
     batched = readings.withColumn("batch_start", floor_time(F.col("broker_time"), BATCH_S))
-    per_batch = batched.groupBy("batch_start").agg(F.max("event_time").alias("batch_max"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
+    per_batch = batched.groupBy("batch_start").agg(F.max("event_time").alias("batch_max")).withColumn(
+        "day", floor_time(F.col("batch_start"), 86_400)
+    )
+    within_day = Window.partitionBy("day").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_batch = per_batch.withColumn("day_before", F.max("batch_max").over(within_day))
+    per_day = per_batch.groupBy("day").agg(F.max("batch_max").alias("day_max"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select("day", F.max("day_max").over(earlier_days).alias("days_before"))
+    marks = per_batch.join(per_day, "day").select(
         "batch_start",
-        (F.max("batch_max").over(earlier) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"),
+        (F.greatest("day_before", "days_before") - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"),
     )
     joined = batched.join(marks, "batch_start", "left")
     late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
