@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from java_double import read_java_double, read_reading_line
 from motionframe.functions.grammar import BAD_NUMBER, TOO_FEW_FIELDS, is_java_double, java_double, parse_lines
 
+# Made-up lines for the test, valid and deliberately malformed ones.
 LINES = [
     ("7,Walking,100,0.5,1,2", True, None),
     ("7,Walking,100,0.5,1,2,extra", True, None),
@@ -52,6 +53,7 @@ def test_padded_user_kept_verbatim(spark):
     assert (row.user, row.xaxis, row.yaxis, row.zaxis) == (" 7 ", 0.5, 10.0, 2.0)
 
 
+# Fragments that random made-up number texts are built from.
 NUMBER_PIECES = ["0", "1", "9", "12", ".", "e", "E", "+", "-", "x", "X", "p", "P", "a", "f", "F", "d", "D",
                  " ", "\t", "\r", "NaN", "Infinity", "inf", "nan", "0x", "1.5", "_", " ", "\x01"]
 
@@ -64,7 +66,7 @@ def _random_numbers(count, seed=11):
     return sorted(out)
 
 
-def test_number_grammar_matches_reference_reader(spark):
+def test_number_grammar_matches_hand_written_reader(spark):
     texts = _random_numbers(4000) + ["1e400", "4.9e-325", "0x1.fffffffffffffp1023", "0X.8P1", "+.5e+2", "5.", "-0.0"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", is_java_double(F.col("t")).alias("ok"), java_double(F.col("t")).alias("v")).collect()

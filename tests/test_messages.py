@@ -104,6 +104,7 @@ def test_duplicate_payloads(spark, folder, rows):
 
 
 def test_event_time_is_strict(spark):
+    # Made-up reading times: one strict, the others in spellings that must not read.
     values = ["2024-01-01 13:30:00", "2024-01-01T13:30:00Z", "2024-1-01 13:30:00", "12000068654000", "01/02/2024 01:00:00"]
     data = [("t", 0, i, datetime(2024, 1, 1, tzinfo=UTC), 0, None, f"7,Walking,{v},1,2,3".encode()) for i, v in enumerate(values)]
     df = spark.createDataFrame(data, mstream.MESSAGE_SCHEMA)
@@ -116,7 +117,7 @@ def test_event_time_is_strict(spark):
 
 
 def _late_data_messages():
-    """One user and activity; one broker minute per batch; batch 4 holds a late row."""
+    """Made-up messages: one user and activity, one broker minute per batch, batch 4 late."""
     base = datetime(2024, 1, 1, tzinfo=UTC)
     batches = [
         [("01:00:10", 1), ("01:00:59", 2)],

@@ -16,6 +16,7 @@ SIX = "user string, activity string, timestamp string, xaxis double, yaxis doubl
 
 
 def test_export_scan_quotes_bom_tabs_and_permuted_headers(spark):
+    # Made-up export lines, with short, long and blank lines on purpose.
     lines = [
         ("a.csv", 1, "﻿user,activity,timestamp,xaxis,yaxis,zaxis"),
         ("a.csv", 2, '7,"Walking, slow",100,0.5,1,2'),
@@ -42,6 +43,7 @@ def test_export_scan_quotes_bom_tabs_and_permuted_headers(spark):
 
 
 def test_avro_round_trip_and_positive_filter(spark, scratch):
+    # Made-up log records, some with x text that does not read as a number.
     rows = [(u, "a", "t", x, "1", "2") for u, x in [("1", "0.95"), ("2", "-1.5"), ("3", "5.01"), ("4", "0"),
                                                    ("5", "-0.0"), ("6", "NaN"), ("7", "n/a"), ("8", "")]]
     df = spark.createDataFrame(rows, "user string, activity string, timestamp string, xaxis string, yaxis string, zaxis string")
@@ -57,6 +59,7 @@ def test_avro_round_trip_and_positive_filter(spark, scratch):
 
 
 def test_catalog_repair_and_duplicates(spark):
+    # Made-up catalog rows: one loaded without a separator, one too short to repair.
     rows = [
         ("7,Walking,100,0.5,1,2", None, None, None, None, None),
         ("7,Walking,100,0.5,1", None, None, None, None, None),
@@ -100,6 +103,7 @@ def test_totals_merge_counts_each_file_once(spark, scratch):
         [("a", 1.0, 1, "2026-02-01 00:00:00"), ("z", 5.0, 2, "2026-02-01 00:00:00")],
         "user string, x_sum double, reading_count bigint, updated_at string",
     ).selectExpr("user", "x_sum", "reading_count", "cast(updated_at as timestamp) as updated_at")
+    # Made-up landed lines, one of them malformed.
     lines = spark.createDataFrame(
         [(1, "f1", 1, "2026-03-02 10:00:00", "a,W,t,2,0,0"), (2, "f1", 2, "2026-03-02 10:00:00", "b,W,t,3,0,0"),
          (3, "f1", 3, "2026-03-02 10:00:00", "bad"), (4, "f2", 1, "2026-03-03 10:00:00", "a,W,t,4,0,0")],
@@ -169,7 +173,7 @@ def test_text_file_stream_reads_metadata(spark, scratch):
     folder = os.path.join(scratch, "text")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w") as fh:
-        fh.write("7,Walking,100,0.5,1,2\nbad\n")
+        fh.write("7,Walking,100,0.5,1,2\nbad\n")  # made-up file with one malformed line
     stream = landing.text_file_stream(spark, folder)
     out = os.path.join(scratch, "out")
     landing.run_to_end(
@@ -224,6 +228,7 @@ def test_running_stats_before_any_reading(spark, scratch):
 
 def test_running_stats_after_readings(spark, scratch):
     folder = os.path.join(scratch, "in")
+    # Made-up line records, one malformed.
     spark.createDataFrame(
         [(1, "f", 1, None, "7,W,t,1,0,0"), (2, "f", 2, None, "7,W,t,64,0,0"), (3, "f", 3, None, "junk")],
         landing.LINE_RECORD_SCHEMA,
