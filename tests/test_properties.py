@@ -10,6 +10,7 @@ from motionframe.operators import catalog
 
 SIX = "user string, activity string, timestamp string, xaxis double, yaxis double, zaxis double"
 
+# Random made-up readings whose text fields hold no separator.
 text = st.text(alphabet=st.characters(blacklist_characters=",\r\n", blacklist_categories=("Cs",)), max_size=12)
 number = st.one_of(
     st.floats(allow_nan=True, allow_infinity=True),
@@ -39,6 +40,7 @@ def test_encode_then_parse_is_identity(spark, rows):
             assert _same(getattr(b, name), getattr(r, name)), (name, r.line)
 
 
+# Random made-up line texts from characters that matter to the grammar.
 line_text = st.text(alphabet=st.sampled_from(list("0123456789.,-+eExXpPfdNaIinty \t\r;\"")), max_size=40)
 
 

@@ -189,7 +189,7 @@ def test_text_files_batch_reader_and_summary(spark, scratch):
 
     folder = os.path.join(scratch, "files")
     os.makedirs(folder)
-    with open(os.path.join(folder, "a.csv"), "w") as fh:
+    with open(os.path.join(folder, "a.csv"), "w") as fh:  # made-up file: two readings and a header line
         fh.write("7,Walking,100,1,1,2\n7,Walking,100,3,1,2\nuser,activity,timestamp,xaxis,yaxis,zaxis\n")
     lines = landed_text_files(spark, folder)
     assert lines.count() == 3
