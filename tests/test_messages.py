@@ -179,3 +179,18 @@ def test_stream_partials_replace_on_retry(spark, tmp_path):
     total = sum(r.x_sum for r in spark.read.parquet(out).collect())
     assert total == 127.0
     assert first
+
+
+def test_stream_ingest_puts_each_message_in_one_table(spark, tmp_path, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    topic = str(tmp_path / "topic")
+    spark.read.parquet(os.path.join(folder, "sensor_messages.parquet")).repartition(2).write.parquet(topic)
+    readings, quarantine = str(tmp_path / "readings"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        stream = mstream.message_file_stream(spark, topic, max_files_per_trigger=1)
+        run_to_end(mstream.start_ingest(stream, readings, quarantine, str(tmp_path / "ck"), available_now=True))
+    r = {(x.partition, x.offset) for x in spark.read.parquet(readings).collect()}
+    q = {(x.partition, x.offset) for x in spark.read.parquet(quarantine).collect()}
+    total = spark.read.parquet(topic).count()
+    assert r.isdisjoint(q) and len(r) + len(q) == total
+    assert spark.read.parquet(readings).count() == len(r)
