@@ -87,7 +87,11 @@ def test_partials_add_up_to_minute_sums(spark, folder):
     for r in plan.event_minute_partials(spark, folder).collect():
         partial[(r.activity, r.minute_start)] += r.x_sum
     for r in plan.event_minute_sums(spark, folder).collect():
-        assert math.isclose(partial[(r.activity, r.minute_start)], r.x_sum, rel_tol=1e-9, abs_tol=1e-9)
+        total = partial[(r.activity, r.minute_start)]
+        if math.isnan(r.x_sum):
+            assert math.isnan(total)
+        else:
+            assert math.isclose(total, r.x_sum, rel_tol=1e-9, abs_tol=1e-9)
 
 
 def test_duplicate_payloads(spark, folder, rows):
