@@ -228,3 +228,85 @@ def activity_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_fold = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
     return folded.join(per_fold, "folded").select("activity", "folded", "reading_count", "variants")
+
+
+def _duckdb_number(text: str) -> str:
+    """DuckDB expression reading a field already known to be a Java double.
+
+    Trim characters and the type suffix are dropped; hexadecimal floats are
+    assembled from their hex digits and binary exponent.
+    """
+    t = f"regexp_replace({text}, '^[\\x00-\\x20]+|[fFdD]?[\\x00-\\x20]*$', '', 'g')"
+    ip = f"regexp_extract({t}, '0[xX]([0-9a-fA-F]*)', 1)"
+    fp = f"regexp_extract({t}, '\\.([0-9a-fA-F]*)[pP]', 1)"
+    ex = f"regexp_extract({t}, '[pP]([+-]?[0-9]+)$', 1)"
+    hexval = (
+        f"(CASE WHEN {t} LIKE '-%' THEN -1.0 ELSE 1.0 END)"
+        f" * (coalesce(TRY_CAST('0x' || nullif({ip}, '') AS HUGEINT), 0)"
+        f" + coalesce(TRY_CAST('0x' || nullif({fp}, '') AS HUGEINT), 0) / pow(16, length({fp})))"
+        f" * pow(2, CAST({ex} AS INTEGER))"
+    )
+    return f"CASE WHEN regexp_matches({t}, '^[+-]?0[xX]') THEN {hexval} ELSE TRY_CAST({t} AS DOUBLE) END"
+
+
+# The valid landed lines typed into readings, as a DuckDB common table expression.
+READINGS_CTE = f"""
+WITH parsed AS (
+  SELECT line_id, file_name, line_no, arrived_at, string_split(value, ',') AS f
+  FROM sensor_lines WHERE {_VALID}
+), readings AS (
+  SELECT line_id, file_name, line_no, arrived_at, f[1] AS "user", f[2] AS activity, f[3] AS "timestamp",
+         {_duckdb_number('f[4]')} AS xaxis, {_duckdb_number('f[5]')} AS yaxis, {_duckdb_number('f[6]')} AS zaxis
+  FROM parsed
+)
+"""
+
+SUM_X_BY_USER_SQL = READINGS_CTE + """
+SELECT "user", sum(xaxis) AS x_sum, count(*) AS reading_count FROM readings GROUP BY "user"
+"""
+
+FIRST_100_USER_SUMS_SQL = READINGS_CTE + """
+SELECT "user", sum(xaxis) AS x_sum FROM readings GROUP BY "user" ORDER BY "user" LIMIT 100
+"""
+
+_AXIS_AGGS = ", ".join(
+    f"avg({a}axis) AS {a}_avg, min({a}axis) AS {a}_min, max({a}axis) AS {a}_max" for a in "xyz"
+)
+
+USER_ACTIVITY_AXIS_STATS_SQL = READINGS_CTE + f"""
+SELECT "user", activity, count(*) AS reading_count, {_AXIS_AGGS} FROM readings GROUP BY "user", activity
+"""
+
+ACTIVITY_AXIS_STATS_SQL = READINGS_CTE + f"""
+SELECT activity, count(*) AS reading_count, {_AXIS_AGGS} FROM readings GROUP BY activity
+"""
+
+ACTIVITY_X_PROJECTION_SQL = READINGS_CTE + "SELECT line_id, activity, xaxis FROM readings"
+
+INGEST_VALID_READINGS_SQL = READINGS_CTE + """
+SELECT line_id, file_name, line_no, arrived_at, "user", activity, "timestamp", xaxis, yaxis, zaxis FROM readings
+"""
+
+_WINDOWED = """windowed AS (
+  SELECT *, CAST((floor(epoch(arrived_at) / 10) - i) * 10 AS BIGINT) AS s FROM readings, range(3) r(i)
+)"""
+
+SLIDING_WINDOW_STATS_SQL = READINGS_CTE + f""", {_WINDOWED}
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, count(*) AS reading_count,
+       avg(xaxis) AS x_avg, min(xaxis) AS x_min, max(xaxis) AS x_max
+FROM windowed GROUP BY s
+"""
+
+ACTIVITY_SLIDING_WINDOW_STATS_SQL = READINGS_CTE + f""", {_WINDOWED}
+SELECT activity, to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, count(*) AS reading_count,
+       avg(xaxis) AS x_avg, min(xaxis) AS x_min, max(xaxis) AS x_max
+FROM windowed GROUP BY activity, s
+"""
+
+EMPTY_WINDOWS_SQL = READINGS_CTE + f""", {_WINDOWED},
+occupied AS (SELECT DISTINCT s FROM windowed),
+bounds AS (SELECT min(s) AS lo, max(s) AS hi FROM occupied)
+SELECT to_timestamp(g) AS window_start, to_timestamp(g + 30) AS window_end
+FROM bounds, generate_series(lo, hi, 10) t(g)
+WHERE g NOT IN (SELECT s FROM occupied)
+"""

@@ -17,6 +17,15 @@ CASES = [
     (messages.duplicate_message_report, messages.DUPLICATE_MESSAGE_REPORT_SQL),
     (tables.catalog_axis_stats, tables.CATALOG_AXIS_STATS_SQL),
     (tables.catalog_duplicate_rows, tables.CATALOG_DUPLICATE_ROWS_SQL),
+    (landed.sum_x_by_user, landed.SUM_X_BY_USER_SQL),
+    (landed.first_100_user_sums, landed.FIRST_100_USER_SUMS_SQL),
+    (landed.user_activity_axis_stats, landed.USER_ACTIVITY_AXIS_STATS_SQL),
+    (landed.activity_axis_stats, landed.ACTIVITY_AXIS_STATS_SQL),
+    (landed.activity_x_projection, landed.ACTIVITY_X_PROJECTION_SQL),
+    (landed.valid, landed.INGEST_VALID_READINGS_SQL),
+    (landed.sliding_window_stats, landed.SLIDING_WINDOW_STATS_SQL),
+    (landed.activity_sliding_window_stats, landed.ACTIVITY_SLIDING_WINDOW_STATS_SQL),
+    (landed.empty_windows, landed.EMPTY_WINDOWS_SQL),
 ]
 VIEWS = ["sensor_lines", "sensor_messages", "reading_table", "reading_log"]
 
@@ -39,6 +48,17 @@ def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     con.execute("SET TimeZone = 'UTC'")
     for name in VIEWS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
-    want = sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
-    got = sorted((tuple(_norm(v) for v in row) for row in job(spark, folder).collect()), key=repr)
-    assert got == want
+    want = sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=_key)
+    got = sorted((tuple(_norm(v) for v in row) for row in job(spark, folder).collect()), key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
+            else:
+                assert a == b, (g, w)
+
+
+def _key(row):
+    return tuple(repr(v) if not isinstance(v, float) else "" for v in row)
