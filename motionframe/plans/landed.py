@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionframe.functions.grammar import HEADER_LINE, VALID_LINE_PATTERN
+from motionframe.functions.grammar import HEADER_LINE, JAVA_DOUBLE_BODY, TRIM_CHARS, VALID_LINE_PATTERN
 from motionframe.functions.text import parse_event_time
 from motionframe.operators import ingest, stats, windows
 from motionframe.session import new_run_dir
@@ -230,7 +230,7 @@ def activity_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return folded.join(per_fold, "folded").select("activity", "folded", "reading_count", "variants")
 
 
-def _duckdb_number(text: str) -> str:
+def duckdb_number(text: str) -> str:
     """DuckDB expression reading a field already known to be a Java double.
 
     Trim characters and the type suffix are dropped; hexadecimal floats are
@@ -249,6 +249,11 @@ def _duckdb_number(text: str) -> str:
     return f"CASE WHEN regexp_matches({t}, '^[+-]?0[xX]') THEN {hexval} ELSE TRY_CAST({t} AS DOUBLE) END"
 
 
+# A single field that reads as a Java double, as a DuckDB condition.
+def duckdb_is_number(text: str) -> str:
+    return f"coalesce(regexp_matches({text}, '^{TRIM_CHARS}*{JAVA_DOUBLE_BODY}{TRIM_CHARS}*$'), false)"
+
+
 # The valid landed lines typed into readings, as a DuckDB common table expression.
 READINGS_CTE = f"""
 WITH parsed AS (
@@ -256,7 +261,7 @@ WITH parsed AS (
   FROM sensor_lines WHERE {_VALID}
 ), readings AS (
   SELECT line_id, file_name, line_no, arrived_at, f[1] AS "user", f[2] AS activity, f[3] AS "timestamp",
-         {_duckdb_number('f[4]')} AS xaxis, {_duckdb_number('f[5]')} AS yaxis, {_duckdb_number('f[6]')} AS zaxis
+         {duckdb_number('f[4]')} AS xaxis, {duckdb_number('f[5]')} AS yaxis, {duckdb_number('f[6]')} AS zaxis
   FROM parsed
 )
 """

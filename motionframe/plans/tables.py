@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motionframe.functions.grammar import READING_FIELDS
+from motionframe.functions.grammar import READING_FIELDS, VALID_LINE_PATTERN
+from motionframe.plans.landed import duckdb_number
 from motionframe.operators import catalog, exports, ingest, logs, replay, stats
 from motionframe.session import new_run_dir
 from motionframe.sources import avro
@@ -140,4 +141,20 @@ SELECT "user", activity, "timestamp", xaxis, yaxis, zaxis, count(*) AS copies
 FROM reading_table GROUP BY ALL HAVING count(*) > 1
 """
 
-AVRO_RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM reading_log"
+# Rows loaded without a separator re-split; a DuckDB statement over the catalog table.
+CATALOG_ROW_REPAIR_SQL = f"""
+WITH marked AS (
+  SELECT *, activity IS NULL AND "timestamp" IS NULL AND xaxis IS NULL AND yaxis IS NULL AND zaxis IS NULL
+            AND coalesce(regexp_matches("user", '{VALID_LINE_PATTERN}'), false) AS broken,
+         string_split("user", ',') AS f
+  FROM reading_table
+)
+SELECT CASE WHEN broken THEN f[1] ELSE "user" END AS "user",
+       CASE WHEN broken THEN f[2] ELSE activity END AS activity,
+       CASE WHEN broken THEN f[3] ELSE "timestamp" END AS "timestamp",
+       CASE WHEN broken THEN {duckdb_number('f[4]')} ELSE xaxis END AS xaxis,
+       CASE WHEN broken THEN {duckdb_number('f[5]')} ELSE yaxis END AS yaxis,
+       CASE WHEN broken THEN {duckdb_number('f[6]')} ELSE zaxis END AS zaxis,
+       broken AS repaired
+FROM marked
+"""

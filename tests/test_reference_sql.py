@@ -26,6 +26,7 @@ CASES = [
     (landed.sliding_window_stats, landed.SLIDING_WINDOW_STATS_SQL),
     (landed.activity_sliding_window_stats, landed.ACTIVITY_SLIDING_WINDOW_STATS_SQL),
     (landed.empty_windows, landed.EMPTY_WINDOWS_SQL),
+    (tables.catalog_row_repair, tables.CATALOG_ROW_REPAIR_SQL),
 ]
 VIEWS = ["sensor_lines", "sensor_messages", "reading_table", "reading_log"]
 
