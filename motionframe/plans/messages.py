@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from motionframe.functions.grammar import VALID_LINE_PATTERN
 from motionframe.functions.text import floor_time
 from motionframe.operators import messages as msg
 from motionframe.operators import stats, windows
+from motionframe.plans.landed import duckdb_number
 from motionframe.sources.tables import sensor_messages
 
 WATERMARK_DELAY_S = 120
@@ -191,3 +193,90 @@ def message_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
         F.percentile_approx("lag_s", 0.99, 1000).alias("p99_lag_s"),
         F.max("lag_s").alias("max_lag_s"),
     )
+
+
+# Messages decoded (invalid bytes as U+FFFD), typed and event-timed, as a DuckDB
+# common table expression over a ``sensor_messages`` view.
+_STRICT_TIME = (
+    "CASE WHEN regexp_matches(f[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+    "AND strftime(try_strptime(f[3], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = f[3] "
+    "THEN try_strptime(f[3], '%Y-%m-%d %H:%M:%S') END"
+)
+
+MESSAGE_READINGS_CTE = f"""
+WITH decoded AS (
+  SELECT "partition", "offset", "timestamp" AS broker_time, "value",
+         coalesce(try(decode("value")), regexp_replace(CAST("value" AS VARCHAR), '\\\\x[0-9A-F]{{2}}', '�', 'g'))
+           AS line
+  FROM sensor_messages
+), typed AS (
+  SELECT *, "value" IS NOT NULL AND coalesce(regexp_matches(line, '{VALID_LINE_PATTERN}'), false) AS ok,
+         string_split(line, ',') AS f
+  FROM decoded
+), readings AS (
+  SELECT "partition", "offset", broker_time, f[1] AS "user", f[2] AS activity, f[3] AS "timestamp",
+         {duckdb_number('f[4]')} AS xaxis, {duckdb_number('f[5]')} AS yaxis, {duckdb_number('f[6]')} AS zaxis,
+         {_STRICT_TIME} AS event_time
+  FROM typed WHERE ok
+), usable AS (
+  SELECT * FROM readings WHERE event_time IS NOT NULL
+)
+"""
+
+EVENT_TIME_COLUMNS_SQL = MESSAGE_READINGS_CTE + """
+SELECT "partition", "offset", event_time, epoch_ms(event_time) AS event_ms,
+       date_trunc('minute', event_time) AS minute_start, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS event_text
+FROM readings
+"""
+
+MESSAGE_REJECTS_SQL = MESSAGE_READINGS_CTE + f"""
+SELECT "partition", "offset", "value",
+       CASE WHEN "value" IS NULL THEN 'null_value' WHEN NOT ok THEN 'bad_line' ELSE 'bad_time' END AS reason
+FROM typed
+WHERE NOT ok OR ({_STRICT_TIME}) IS NULL
+"""
+
+USER_EVENT_MINUTE_SUMS_SQL = MESSAGE_READINGS_CTE + """
+SELECT "user", date_trunc('minute', event_time) AS minute_start, sum(xaxis) AS x_sum, count(*) AS reading_count
+FROM usable GROUP BY 1, 2
+"""
+
+EVENT_MINUTE_PARTIALS_SQL = MESSAGE_READINGS_CTE + """
+SELECT date_trunc('minute', broker_time) AS batch_start, activity, date_trunc('minute', event_time) AS minute_start,
+       sum(xaxis) AS x_sum
+FROM usable GROUP BY 1, 2, 3
+"""
+
+_SLIDING = """
+SELECT {keys}to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, count(*) AS reading_count,
+       avg(xaxis) AS x_avg, min(xaxis) AS x_min, max(xaxis) AS x_max
+FROM (SELECT *, CAST((floor(epoch({time}) / 10) - i) * 10 AS BIGINT) AS s FROM {rows}, range(3) r(i))
+GROUP BY {keys}s
+"""
+
+MESSAGE_SLIDING_WINDOW_STATS_SQL = MESSAGE_READINGS_CTE + _SLIDING.format(keys="", time="broker_time", rows="readings")
+
+ACTIVITY_EVENT_SLIDING_STATS_SQL = MESSAGE_READINGS_CTE + _SLIDING.format(
+    keys="activity, ", time="event_time", rows="usable"
+)
+
+_WATERMARKED = """, batches AS (
+  SELECT date_trunc('minute', broker_time) AS b, max(event_time) AS m FROM usable GROUP BY 1
+), marks AS (
+  SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 MINUTE AS wm
+  FROM batches
+), marked AS (
+  SELECT u.*, wm, coalesce(u.event_time <= wm, false) AS is_late
+  FROM usable u JOIN marks ON date_trunc('minute', u.broker_time) = marks.b
+)
+"""
+
+EVENT_MINUTE_SUMS_WATERMARKED_SQL = MESSAGE_READINGS_CTE + _WATERMARKED + """
+SELECT activity, date_trunc('minute', event_time) AS minute_start, sum(xaxis) AS x_sum, count(*) AS reading_count
+FROM marked WHERE NOT is_late GROUP BY 1, 2
+"""
+
+LATE_MESSAGE_REPORT_SQL = MESSAGE_READINGS_CTE + _WATERMARKED + """
+SELECT "partition", "offset", event_time, wm AS watermark, epoch_ms(wm) - epoch_ms(event_time) AS behind_ms
+FROM marked WHERE is_late
+"""

@@ -27,6 +27,14 @@ CASES = [
     (landed.activity_sliding_window_stats, landed.ACTIVITY_SLIDING_WINDOW_STATS_SQL),
     (landed.empty_windows, landed.EMPTY_WINDOWS_SQL),
     (tables.catalog_row_repair, tables.CATALOG_ROW_REPAIR_SQL),
+    (messages.event_time_columns, messages.EVENT_TIME_COLUMNS_SQL),
+    (messages.message_rejects, messages.MESSAGE_REJECTS_SQL),
+    (messages.user_event_minute_sums, messages.USER_EVENT_MINUTE_SUMS_SQL),
+    (messages.event_minute_partials, messages.EVENT_MINUTE_PARTIALS_SQL),
+    (messages.message_sliding_window_stats, messages.MESSAGE_SLIDING_WINDOW_STATS_SQL),
+    (messages.activity_event_sliding_stats, messages.ACTIVITY_EVENT_SLIDING_STATS_SQL),
+    (messages.event_minute_sums_watermarked, messages.EVENT_MINUTE_SUMS_WATERMARKED_SQL),
+    (messages.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
 ]
 VIEWS = ["sensor_lines", "sensor_messages", "reading_table", "reading_log"]
 
