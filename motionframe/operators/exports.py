@@ -19,16 +19,12 @@ from pyspark.sql import functions as F
 
 from motionframe.functions.grammar import READING_FIELDS
 
-BYTE_ORDER_MARK = "﻿"
+# The byte-order mark some export files start with.
+BYTE_ORDER_MARK = "\ufeff"
 # A separator counts only when an even number of quotes follows it on the line.
 OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def separator(file_name: Column) -> Column:
-    """Tab for ``.tsv`` files, comma otherwise."""
-    return F.when(file_name.endswith(".tsv"), F.lit("\t")).otherwise(F.lit(","))
-
-
 def split_fields(line: Column, file_name: Column) -> Column:
     """Fields of a delimited line, separators inside quotes kept, quotes removed."""
     tab = F.split(line, "\t" + OUTSIDE_QUOTES, -1)

@@ -32,7 +32,7 @@ def _expected(folder):
         def fields(text):
             return next(csv.reader(io.StringIO(text), delimiter=delim, quotechar='"', doublequote=True))
 
-        header = fields(lines[1].removeprefix("﻿"))
+        header = fields(lines[1].removeprefix("\ufeff"))
         for no, text in lines.items():
             if no == 1 or text == "":
                 continue

@@ -18,7 +18,7 @@ SIX = "user string, activity string, timestamp string, xaxis double, yaxis doubl
 def test_export_scan_quotes_bom_tabs_and_permuted_headers(spark):
     # Made-up export lines, with short, long and blank lines on purpose.
     lines = [
-        ("a.csv", 1, "﻿user,activity,timestamp,xaxis,yaxis,zaxis"),
+        ("a.csv", 1, "\ufeffuser,activity,timestamp,xaxis,yaxis,zaxis"),
         ("a.csv", 2, '7,"Walking, slow",100,0.5,1,2'),
         ("a.csv", 3, '8,"so-called ""brisk"" walk",100,,1,2'),
         ("a.csv", 4, ""),
