@@ -82,20 +82,22 @@ def split_line(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def parse_lines(df: DataFrame, line_col: str = "value") -> DataFrame:
+def parse_lines(df: DataFrame, line_col: str = "value", guard_axes: bool = True) -> DataFrame:
     """Add the six reading fields, ``is_valid`` and ``reject_reason`` to ``df``.
 
     Validity is one pattern match over the whole line; the fields come from a
-    single split, and the numbers are cast only on valid lines.
+    single split. With ``guard_axes`` the numbers are NULL on invalid lines;
+    callers that keep only valid lines pass ``False`` so the pattern is not
+    evaluated a second time when the numbers are cast.
     """
     line = F.col(line_col)
     parts = split_line(line)
     is_valid = is_valid_line(line)
     texts = {name: F.get(parts, i) for i, name in enumerate(TEXT_FIELDS)}
-    axes = {
-        name: F.when(is_valid, checked_double(F.get(parts, i)))
-        for i, name in zip(range(3, 6), AXIS_FIELDS)
-    }
+    axes = {}
+    for i, name in zip(range(3, 6), AXIS_FIELDS):
+        number = checked_double(F.get(parts, i))
+        axes[name] = F.when(is_valid, number) if guard_axes else number
     reason = (
         F.when(is_valid, F.lit(None).cast("string"))
         .when(F.coalesce(F.size(parts) < 6, F.lit(True)), F.lit(TOO_FEW_FIELDS))

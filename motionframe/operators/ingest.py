@@ -20,20 +20,20 @@ from motionframe.functions.grammar import (
 LANDED_COLUMNS = ("line_id", "file_name", "line_no", "arrived_at")
 
 
-def parsed_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
+def parsed_lines(lines: DataFrame, line_col: str = "value", guard_axes: bool = True) -> DataFrame:
     """Lines with the six typed reading fields, ``is_valid`` and ``reject_reason``."""
-    return parse_lines(lines, line_col)
+    return parse_lines(lines, line_col, guard_axes)
 
 
 def valid_readings(lines: DataFrame, keep: tuple[str, ...] = LANDED_COLUMNS) -> DataFrame:
     """One typed reading per valid line; invalid lines are dropped."""
-    parsed = parsed_lines(lines)
+    parsed = parsed_lines(lines, guard_axes=False)
     return parsed.filter("is_valid").select(*keep, *READING_FIELDS)
 
 
 def strict_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One typed reading per line; the job fails at the first invalid line."""
-    parsed = fail_on_invalid(parsed_lines(lines))
+    parsed = fail_on_invalid(parsed_lines(lines, guard_axes=False))
     return parsed.select(*keep, *READING_FIELDS)
 
 

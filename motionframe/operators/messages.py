@@ -28,8 +28,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def typed_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Every message with its decoded line, reading fields, validity and event time."""
+def typed_messages(messages: DataFrame, extra: tuple[str, ...] = (), guard_axes: bool = True) -> DataFrame:
+    """Every message with its decoded line, reading fields, validity and event time.
+
+    With ``guard_axes`` the numbers and the event time are NULL on invalid
+    lines; callers that keep only valid lines pass ``False``.
+    """
     decoded = messages.select(
         "partition",
         "offset",
@@ -38,11 +42,9 @@ def typed_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
         *extra,
         decode_utf8(F.col("value")).alias("line"),
     )
-    parsed = parse_lines(decoded, "line")
-    return parsed.withColumn(
-        "event_time",
-        F.when(F.col("is_valid"), parse_event_time(F.col("timestamp"))),
-    )
+    parsed = parse_lines(decoded, "line", guard_axes)
+    event_time = parse_event_time(F.col("timestamp"))
+    return parsed.withColumn("event_time", F.when(F.col("is_valid"), event_time) if guard_axes else event_time)
 
 
 def event_time_columns(messages: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def event_time_columns(messages: DataFrame) -> DataFrame:
 
 def usable_readings(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages that become event-timed readings; all others are dropped."""
-    typed = typed_messages(messages, extra)
+    typed = typed_messages(messages, extra, guard_axes=False)
     usable = F.col("value").isNotNull() & F.col("is_valid") & F.col("event_time").isNotNull()
     return typed.filter(usable).select(
         "partition", "offset", "broker_time", *extra, *READING_FIELDS, "event_time"
@@ -94,7 +96,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def ingest_rows(messages: DataFrame) -> DataFrame:
     """Typed readings table rows: valid messages with event time where present."""
-    typed = typed_messages(messages)
+    typed = typed_messages(messages, guard_axes=False)
     return typed.filter(F.col("value").isNotNull() & F.col("is_valid")).select(
         "partition", "offset", "broker_time", *READING_FIELDS, "event_time"
     )
