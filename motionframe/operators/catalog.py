@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motionframe.functions.grammar import AXIS_FIELDS, READING_FIELDS, TEXT_FIELDS, parse_lines
 from motionframe.functions.text import number_text
 from motionframe.operators import ingest
+from motionframe.operators.repeats import rows_with_repeated_key
 
 # Row count and x statistics of a readings table, answered in SQL.
 CATALOG_AXIS_STATS_SQL = """
@@ -33,8 +34,13 @@ def axis_stats_sql(spark: SparkSession, table: str) -> DataFrame:
 
 
 def duplicate_rows(table: DataFrame) -> DataFrame:
-    """Groups of equal rows (NULL equals NULL, NaN equals NaN) with more than one member."""
-    grouped = table.groupBy(*READING_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of equal rows (NULL equals NULL, NaN equals NaN) with more than one member.
+
+    Candidate rows are found by a hash of all six columns first, so only
+    repeated rows are shuffled in full.
+    """
+    candidates = rows_with_repeated_key(table.select(*READING_FIELDS), READING_FIELDS)
+    grouped = candidates.groupBy(*READING_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from motionframe.functions.grammar import READING_FIELDS, fail_on_invalid, parse_lines
 from motionframe.functions.text import decode_utf8, epoch_millis, floor_time, format_utc, parse_event_time
+from motionframe.operators.repeats import rows_with_repeated_key
 
 NULL_VALUE = "null_value"
 BAD_LINE = "bad_line"
@@ -103,9 +104,14 @@ def ingest_rows(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Values held by more than one message of the same partition."""
+    """Values held by more than one message of the same partition.
+
+    Candidates are found by hash first, so only repeated payloads are
+    shuffled in full.
+    """
+    present = messages.filter(F.col("value").isNotNull()).select("partition", "value", "offset")
     grouped = (
-        messages.filter(F.col("value").isNotNull())
+        rows_with_repeated_key(present, ["partition", "value"])
         .groupBy("partition", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -1,0 +1,36 @@
+"""Finding repeated keys without shuffling every row's full key.
+
+Most rows of a large table are unique, so grouping every row by its full
+text (or six columns) would shuffle the whole input to find a small share
+of repeats. Instead each key is first reduced to a 64-bit hash and counted
+(a shuffle of eight bytes per row, combined map-side); only rows whose hash
+occurs more than once take part in the exact grouping that follows. Hash
+collisions only add candidates, which the exact grouping then drops, so the
+result is exact. Adaptive execution broadcasts the repeated-hash set when it
+is small at run time and shuffle-joins it otherwise.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+
+def _hash_input(df: DataFrame, name: str) -> Column:
+    # Equal grouping keys must hash alike: -0.0 + 0.0 is 0.0, and every NaN
+    # hashes the same, which matches how Spark groups floating-point keys.
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return F.col(name) + F.lit(0.0)
+    return F.col(name)
+
+
+def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key hash occurs more than once (a superset of repeats)."""
+    hashed = df.withColumn("__key_hash", F.xxhash64(*[_hash_input(df, k) for k in keys]))
+    repeated = (
+        hashed.groupBy("__key_hash").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__key_hash")
+    )
+    return hashed.join(repeated, "__key_hash", "left_semi").drop("__key_hash")

@@ -239,3 +239,14 @@ def test_running_stats_after_readings(spark, scratch):
         landing.start_update_job(landing.running_stats_query(stream), out, os.path.join(scratch, "ck"), available_now=True)
     )
     assert [tuple(r) for r in landing.current_running_stats(spark, out).collect()] == [(2, 32.5, 1.0, 64.0)]
+
+
+def test_duplicate_rows_treat_signed_zeros_and_nans_alike(spark):
+    # Made-up rows: equal up to the sign of zero and the NaN payload.
+    rows = [
+        ("z", "a", "t", 0.0, 1.0, float("nan")),
+        ("z", "a", "t", -0.0, 1.0, float("nan")),
+        ("y", "a", "t", 1.0, 1.0, 1.0),
+    ]
+    got = catalog.duplicate_rows(spark.createDataFrame(rows, SIX)).collect()
+    assert [(r.user, r.copies) for r in got] == [("z", 2)]
