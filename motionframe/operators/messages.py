@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from motionframe.functions.grammar import READING_FIELDS, fail_on_invalid, parse_lines
 from motionframe.functions.text import decode_utf8, epoch_millis, floor_time, format_utc, parse_event_time
-from motionframe.operators.repeats import rows_with_repeated_key
+from motionframe.operators.repeats import rows_with_repeated_key, split_by_key_repeats
 
 NULL_VALUE = "null_value"
 BAD_LINE = "bad_line"
@@ -125,15 +125,15 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 def first_copies(messages: DataFrame) -> DataFrame:
     """Each (partition, value) once, at its smallest offset; null values pass through.
 
-    Batch form of the streaming deduplication: one aggregate keyed by
-    (partition, value) keeping the smallest offset's row, planned with a
-    map-side partial step so repeated payloads collapse before the shuffle.
+    Batch form of the streaming deduplication. Messages whose payload surely
+    occurs once in its partition (by key hash) pass through without a
+    shuffle; only the others are grouped by (partition, value), keeping the
+    smallest offset's row, with a map-side partial step.
     """
     nulls = messages.filter(F.col("value").isNull())
     rest = messages.filter(F.col("value").isNotNull())
+    once, maybe = split_by_key_repeats(rest, ["partition", "value"])
     cols = [c for c in messages.columns if c not in ("partition", "value")]
-    kept = rest.groupBy("partition", "value").agg(
-        F.min_by(F.struct(*cols), F.col("offset")).alias("m")
-    )
+    kept = maybe.groupBy("partition", "value").agg(F.min_by(F.struct(*cols), F.col("offset")).alias("m"))
     kept = kept.select("partition", "value", "m.*").select(*messages.columns)
-    return kept.unionByName(nulls)
+    return once.unionByName(kept).unionByName(nulls)

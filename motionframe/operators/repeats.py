@@ -27,10 +27,23 @@ def _hash_input(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
-def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key hash occurs more than once (a superset of repeats)."""
+def _hashed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     hashed = df.withColumn("__key_hash", F.xxhash64(*[_hash_input(df, k) for k in keys]))
     repeated = (
         hashed.groupBy("__key_hash").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("__key_hash")
     )
+    return hashed, repeated
+
+
+def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key hash occurs more than once (a superset of repeats)."""
+    hashed, repeated = _hashed(df, keys)
     return hashed.join(repeated, "__key_hash", "left_semi").drop("__key_hash")
+
+
+def split_by_key_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key surely occurs once, rows whose key may repeat)."""
+    hashed, repeated = _hashed(df, keys)
+    once = hashed.join(repeated, "__key_hash", "left_anti").drop("__key_hash")
+    maybe = hashed.join(repeated, "__key_hash", "left_semi").drop("__key_hash")
+    return once, maybe
