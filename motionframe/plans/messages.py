@@ -280,3 +280,23 @@ LATE_MESSAGE_REPORT_SQL = MESSAGE_READINGS_CTE + _WATERMARKED + """
 SELECT "partition", "offset", event_time, wm AS watermark, epoch_ms(wm) - epoch_ms(event_time) AS behind_ms
 FROM marked WHERE is_late
 """
+
+
+def user_activity_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and activity: distinct event minutes with readings, and the readings.
+
+    A measure of active time per activity. The distinct count is planned as a
+    two-level aggregate on (user, activity, minute) and then (user, activity),
+    both combined map-side, so a user with a large share of the messages is
+    reduced to one row per minute before the second shuffle.
+    """
+    readings = usable(spark, folder).withColumn("minute_start", floor_time(F.col("event_time"), 60))
+    return readings.groupBy("user", "activity").agg(
+        F.count_distinct("minute_start").alias("active_minutes"),
+        F.count(F.lit(1)).alias("reading_count"),
+    )
+
+USER_ACTIVITY_MINUTES_SQL = MESSAGE_READINGS_CTE + """
+SELECT "user", activity, count(DISTINCT date_trunc('minute', event_time)) AS active_minutes, count(*) AS reading_count
+FROM usable GROUP BY 1, 2
+"""

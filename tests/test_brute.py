@@ -193,3 +193,13 @@ def test_message_delivery_lag(spark, folder):
         r = got[part]
         assert (r.messages, r.max_lag_s) == (len(vals), max(vals))
         assert _same(r.share_over_delay, sum(v > 120 for v in vals) / len(vals))
+
+
+def test_user_activity_minutes(spark, folder):
+    rows = pq.read_table(os.path.join(folder, "sensor_messages.parquet")).to_pylist()
+    minutes, counts = defaultdict(set), defaultdict(int)
+    for r, p, et in _usable(rows):
+        minutes[(p[0], p[1])].add(et.replace(second=0))
+        counts[(p[0], p[1])] += 1
+    got = {(r.user, r.activity): (r.active_minutes, r.reading_count) for r in plan.user_activity_minutes(spark, folder).collect()}
+    assert got == {k: (len(v), counts[k]) for k, v in minutes.items()}

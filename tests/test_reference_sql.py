@@ -35,6 +35,7 @@ CASES = [
     (messages.activity_event_sliding_stats, messages.ACTIVITY_EVENT_SLIDING_STATS_SQL),
     (messages.event_minute_sums_watermarked, messages.EVENT_MINUTE_SUMS_WATERMARKED_SQL),
     (messages.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
+    (messages.user_activity_minutes, messages.USER_ACTIVITY_MINUTES_SQL),
 ]
 VIEWS = ["sensor_lines", "sensor_messages", "reading_table", "reading_log"]
 
