@@ -4,14 +4,15 @@ Within each source, rows get ranks in a seeded random order. A rank divided by t
 size is a fraction; sorted by it, the sources are interleaved in proportion all the way. This
 order is cut into shards whose row counts differ by one at most.
 
-Ranks are found in buckets of the random hash: counts per bucket give each its first rank, and
+Ranks are found in buckets of the random order: counts per bucket give each its first rank, and
 only rows of one bucket are sorted together. So a source with most of the rows is shared out
-among all tasks.
+among all tasks. The sizes of the sources alone tell how many rows lie below any fraction, which
+gives positions in the joint order in the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -20,44 +21,54 @@ from motionframe.llm.common import saved
 BUCKET_ROWS = 100_000
 
 
-def _ranked(rows: DataFrame, group: list[str], bucket: Column, order: list[str], name: str) -> DataFrame:
-    """``rows`` with their place from 0 in each group, where buckets follow one another."""
-    rows = rows.withColumn("bucket", bucket)
-    counts = rows.groupBy(*group, "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = saved(
-        counts.select(*(F.col(g).alias(f"of_{g}") for g in group), F.col("bucket").alias("of_bucket"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")),
-        "bucket-counts",
-    )
-    same = F.col("bucket") == F.col("of_bucket")
-    for g in group:
-        same = same & F.col(g).eqNullSafe(F.col(f"of_{g}"))
-    place = F.row_number().over(Window.partitionBy(*group, "bucket").orderBy(*order)) - 1
-    return (
-        rows.withColumn("place", place).join(firsts, same, "left")
-        .withColumn(name, F.col("first") + F.col("place"))
-        .drop("bucket", "place", "first", *firsts.columns)
-    )
-
-
 def interleaved(rows: DataFrame, shards: int) -> DataFrame:
     """``rows`` (source, luck and any others) with ``shard`` and ``slot``, its place there.
 
     ``luck`` is a random 64-bit number. Slots run from 0 without gaps. A null source is a
     source of its own. Rows of equal source and luck are in any order.
     """
-    total = rows.count()
-    bits = max(8, (total // BUCKET_ROWS).bit_length())
-    ranked = saved(_ranked(rows, ["source"], F.shiftright("luck", 64 - bits), ["luck"], "rank"), "ranked")
-    sizes = saved(ranked.groupBy("source").agg(F.count("*").alias("of")), "source-rows").withColumnRenamed("source", "of_source")
-    fractions = ranked.join(sizes, F.col("source").eqNullSafe(F.col("of_source"))).withColumn(
-        "fraction", (F.col("rank") + 0.5) / F.col("of")
+    counts = saved(
+        rows.groupBy("source", F.shiftright("luck", 40).alias("fine")).agg(F.count("*").alias("n")), "luck-counts"
+    )
+    total = max(1, counts.agg(F.sum("n")).first()[0] or 0)
+    bits = min(24, max(8, (total // BUCKET_ROWS).bit_length()))
+    buckets = 1 << bits
+    by_bucket = counts.groupBy("source", F.shiftright("fine", 24 - bits).alias("bucket")).agg(F.sum("n").alias("n"))
+    own = Window.partitionBy("source")
+    before = own.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = saved(
+        by_bucket.select(
+            F.col("source").alias("of_source"), F.col("bucket").alias("of_bucket"),
+            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_rank"), F.sum("n").over(own).alias("of"),
+        ),
+        "first-ranks",
+    )
+    # A source of n rows has ceil(n k / buckets - 1/2) of them at fractions below k / buckets.
+    below = F.expr(f"(2 * of * stretch + {buckets - 1}) div {2 * buckets}")
+    positions = saved(
+        ranks.select("of_source", "of").distinct()
+        .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("stretch"), "of")
+        .groupBy("stretch").agg(F.sum(below).alias("first_position")),
+        "first-positions",
+    )
+    in_bucket = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("luck")) - 1
+    in_stretch = F.row_number().over(Window.partitionBy("stretch").orderBy("fraction", "source", "luck")) - 1
+    shard = F.expr(f"position * {shards} div {total}").cast("int")
+    first_of_shard = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    return (
+        rows.withColumn("bucket", F.shiftright("luck", 64 - bits))
+        .withColumn("rank", in_bucket)
+        .join(ranks, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
+        .withColumn("rank", F.col("rank") + F.col("first_rank"))
+        .withColumn("fraction", (F.col("rank") + 0.5) / F.col("of"))
+        .withColumn("stretch", F.expr(f"(2 * rank + 1) * {buckets} div (2 * of)"))
+        .withColumn("place", in_stretch)
+        .join(positions, "stretch")
+        .withColumn("position", F.col("first_position") + F.col("place"))
+        .withColumn("shard", shard)
+        .withColumn("slot", F.col("position") - first_of_shard)
+        .select(*rows.columns, "shard", "slot")
     )
-    bucket = F.floor(F.col("fraction") * (1 << bits))
-    placed = _ranked(fractions.drop("rank", "of", "of_source"), [], bucket, ["fraction", "source", "luck"], "position")
-    shard = F.expr(f"position * {shards} div {max(total, 1)}").cast("int")
-    first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return placed.withColumn("shard", shard).withColumn("slot", F.col("position") - first).drop("position", "fraction")
 
 
 def shard_report(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
