@@ -13,7 +13,7 @@ Every block can be read alone. Within a block, decoding starts at all checkpoint
 takes each next id from a table indexed by the next bits.
 
 Null texts count as empty. Each document ends with an end id. Rows with equal doc_id stay
-separate documents, in order of their ids; rows without doc_id come first.
+separate documents, in order of their texts; rows without doc_id come first.
 """
 
 from __future__ import annotations
@@ -61,11 +61,11 @@ class Encoder:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > 2_000_000:
+        if len(self.known) > 1_000_000:
             self.known.clear()
         whole = [any(s in t for s in self.special) for t in texts]
         runs = [[t] if w else RUN.findall(t) for t, w in zip(texts, whole, strict=True)]
-        new = list(set().union(*runs) - self.known.keys())
+        new = [r for r in set().union(*runs) if r not in self.known]
         self.known.update(zip(new, self._encode(new), strict=True))
         out = [b"".join(map(self.known.__getitem__, r)) for r in runs]
         for text, alone in zip(texts, whole, strict=True):
@@ -74,31 +74,27 @@ class Encoder:
         return out
 
 
-def _tokenize(tokenizer_json: str, end: bytes) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_json)
-        for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
-                ids = [x + end for x in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches, with the ids of each text and the end id."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoder, end = Encoder(tokenizer_json), np.array([END_ID], "<u4").tobytes()
+    for whole in batches:
+        for start in range(0, len(whole), 1000):
+            batch = whole.slice(start, 1000)
+            yield batch, [x + end for x in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
 
-    return run
 
+def _count(tokenizer_json: str) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for _, texts in _encoded(batches, tokenizer_json):
+            found = np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(found) > len(total):
-                found[: len(total)] += total
-                total = found
-            else:
-                total[: len(found)] += found
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+    return run
 
 
 def code_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
@@ -173,7 +169,7 @@ class Code:
         return out.T.reshape(-1)[:n]
 
 
-def _encode_blocks(lengths: bytes, block_tokens: int) -> Callable:
+def _encode_blocks(tokenizer_json: str, lengths: bytes, block_tokens: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part = Code(np.frombuffer(lengths, np.uint8)), TaskContext.get().partitionId()
         block, docs, texts, held = 0, [], [], 0
@@ -186,8 +182,8 @@ def _encode_blocks(lengths: bytes, block_tokens: int) -> Callable:
             names = ["part", "block", "doc_ids", "sizes", "n_tokens", "payload", "checkpoints"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+        for batch, encoded in _encoded(batches, tokenizer_json):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 docs.append(doc_id)
                 texts.append(ids)
                 held += len(ids) // 4
@@ -201,22 +197,22 @@ def _encode_blocks(lengths: bytes, block_tokens: int) -> Callable:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Encodes every text of ``docs`` (doc_id, text) into a new token table at ``folder``."""
-    end = np.array([END_ID], "<u4").tobytes()
-    tokens = saved(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokenize(tokenizer_json, end), "doc_id long, ids binary"),
-        "token-ids",
-    )
-    counted = tokens.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    """Encodes every text of ``docs`` (doc_id, text) into a new token table at ``folder``.
+
+    Texts are tokenized twice, to count ids and to write them: that takes less than keeping
+    the ids of all texts in between.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    counted = texts.select("text").mapInArrow(_count(tokenizer_json), "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((r[0] for r in counted), default=0) + 1, np.int64)  # a vocabulary at most
     for token, n in counted:
         counts[token] = n
     lengths = code_lengths(counts, max(16, int(len(counts)).bit_length() + 2)).tobytes()
     docs.sparkSession.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(os.path.join(folder, "code"))
     (
-        tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+        texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         .mapInArrow(
-            _encode_blocks(lengths, block_tokens),
+            _encode_blocks(tokenizer_json, lengths, block_tokens),
             "part int, block int, doc_ids array<long>, sizes array<long>, n_tokens long, payload binary, checkpoints array<long>",
         )
         .write.parquet(os.path.join(folder, "blocks"))
