@@ -2,13 +2,14 @@
 
 A line is its lower-cased words without punctuation and digits. Its SimHash has 63 bits, each
 the majority of that bit among the hashes of its words, so that similar lines differ in few.
+Words of up to three letters don't count there: they are much the same in all lines.
 The bits are cut into five blocks. Lines that agree on any two blocks are candidates: no pair
 that differs in up to three bits is missed. A pair counts when at most a fifth of the longer
 line's words must be edited. Of each connected group of such lines, and of equal lines, the
 occurrence in the least doc_id and line stays.
 
 Lines that share two blocks are each compared with one of them, so links grow with the lines.
-Lines under eight words, and over two million, are compared for equality only. Lines without a
+Lines under eight such words, and over two million, are compared for equality only. Lines without a
 letter never count as repeated. Null texts have no lines. Rows equal in doc_id and text count as
 one document.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.common import saved
 from motionframe.llm.components import connected
+from motionframe.llm.url_filter import bloom_filter
 
 SIMILARITY = 0.8
 FEWEST_WORDS = 8
@@ -46,7 +48,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
     words = lines.select("node", F.split(F.lower("line"), LETTERS).alias("words")).where(
         F.size("words").between(FEWEST_WORDS, MOST_WORDS)
     )
-    hashed = words.select("node", F.explode("words").alias("word")).where("word <> ''").select("node", F.xxhash64("word").alias("h"))
+    hashed = words.select("node", F.explode("words").alias("word")).where("length(word) > 3").select("node", F.xxhash64("word").alias("h"))
     lanes = F.lit(1 | 1 << LANE | 1 << 2 * LANE)
     sums = hashed.groupBy("node").agg(
         F.count("*").alias("n"), *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(lanes)).alias(f"s{i}") for i in range(LANE))
@@ -56,7 +58,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
         for lane in range(3):
             ones = F.shiftrightunsigned(f"s{i}", lane * LANE).bitwiseAND(F.lit(MOST_WORDS))
             simhash = simhash.bitwiseOR(F.when(2 * ones > F.col("n"), F.lit(1 << i + lane * LANE)).otherwise(F.lit(0)))
-    return sums.select("node", simhash.alias("simhash"))
+    # Equal lines add up, which changes no majority.
+    return sums.where(F.col("n") >= FEWEST_WORDS).select("node", simhash.alias("simhash"))
 
 
 def _keys(simhash: Column) -> Column:
@@ -89,8 +92,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     pairs = saved(members.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = saved(wanted, "wanted-lines")
+    n = wanted.count()
+    few = bloom_filter(wanted.select(F.col("node").alias("key")), n, places.count()) if n else None
+    bodies = lines.select("node", "line")
     texts = saved(
-        lines.select("node", "line").join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", _letters(F.col("line")).alias("letters")),
+        # The filter spares most lines the shuffle of the join; without it the join does all.
+        (bodies.where(few.holds(F.col("node"))) if few else bodies).join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", _letters(F.col("line")).alias("letters")),
         "line-texts",
     )
     compared = pairs.join(texts.select(F.col("node").alias("a"), F.col("letters").alias("x")), "a").join(

@@ -74,7 +74,11 @@ class Filter:
         return found
 
 
-def _filter_of(keys: DataFrame, n: int, others: int, level: int) -> Filter | None:
+def bloom_filter(keys: DataFrame, n: int, others: int, level: int = 0) -> Filter | None:
+    """A filter for the ``n`` rows of ``keys`` (key) that lets through few of ``others`` more.
+
+    None if it would take more than ``MOST_BITS``.
+    """
     hashes = max(1, math.ceil(math.log2(max(1, others / n))) + 2)
     size = math.ceil(n * hashes * 1.4427 / 64) * 64
     if size > MOST_BITS:
@@ -100,7 +104,7 @@ def cascade(universe: DataFrame) -> list[Filter] | None:
     n = inside.count()
     others = outside.count()
     while n:
-        made = _filter_of(inside, n, others, len(filters))
+        made = bloom_filter(inside, n, others, len(filters))
         if made is None:
             return None
         filters.append(made)
