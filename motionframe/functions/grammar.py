@@ -22,19 +22,21 @@ from pyspark.sql import functions as F
 TRIM_CHARS = r"[\x00-\x20]"
 
 # The Java Double.valueOf grammar for trimmed text, as a Java regular expression.
+# Possessive quantifiers never give digits back, so long fields take linear time.
 JAVA_DOUBLE_BODY = (
     r"[+-]?(?:NaN|Infinity|"
-    r"(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)"
+    r"(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+    r"|0[xX](?:[0-9a-fA-F]++\.?|[0-9a-fA-F]*+\.[0-9a-fA-F]++)[pP][+-]?[0-9]++)"
     r"[fFdD]?)"
 )
-JAVA_DOUBLE_PATTERN = rf"^{JAVA_DOUBLE_BODY}$"
+# ``$`` would also match before a final line end, such as U+2028; ``\z`` doesn't.
+JAVA_DOUBLE_PATTERN = rf"^{JAVA_DOUBLE_BODY}\z"
 
 # A whole valid reading line: three free text fields, three numbers (each
 # optionally padded with trim characters), then optionally more fields.
 # Matching the line once is cheaper than splitting it and matching each field.
-_NUMBER_FIELD = rf"{TRIM_CHARS}*{JAVA_DOUBLE_BODY}{TRIM_CHARS}*"
-VALID_LINE_PATTERN = rf"(?s)^[^,]*,[^,]*,[^,]*,{_NUMBER_FIELD},{_NUMBER_FIELD},{_NUMBER_FIELD}(?:,.*)?$"
+_NUMBER_FIELD = rf"{TRIM_CHARS}*+{JAVA_DOUBLE_BODY}{TRIM_CHARS}*+"
+VALID_LINE_PATTERN = rf"^[^,]*+,[^,]*+,[^,]*+,{_NUMBER_FIELD},{_NUMBER_FIELD},{_NUMBER_FIELD}(?:,|\z)"
 
 # The six fields of a reading, in line order.
 READING_FIELDS = ("user", "activity", "timestamp", "xaxis", "yaxis", "zaxis")
@@ -51,7 +53,7 @@ HEADER_LINE = "user,activity,timestamp,xaxis,yaxis,zaxis"
 
 def java_trim(text: Column) -> Column:
     """Strip characters at or below U+0020 from both ends, like Java's trim()."""
-    return F.regexp_replace(text, rf"^{TRIM_CHARS}+|{TRIM_CHARS}+$", "")
+    return F.regexp_replace(text, rf"^{TRIM_CHARS}++|{TRIM_CHARS}++\z", "")
 
 
 def is_java_double(text: Column) -> Column:
@@ -62,13 +64,13 @@ def is_java_double(text: Column) -> Column:
 def java_double(text: Column) -> Column:
     """The double that ``text`` reads as, or NULL when it does not read."""
     trimmed = java_trim(text)
-    value = F.regexp_replace(trimmed, "[fFdD]$", "").try_cast("double")
+    value = F.regexp_replace(trimmed, r"[fFdD]\z", "").try_cast("double")
     return F.when(trimmed.rlike(JAVA_DOUBLE_PATTERN), value)
 
 
 def checked_double(text: Column) -> Column:
     """The double of text already known to read as one: trim, drop the suffix, cast."""
-    bare = F.regexp_replace(text, rf"^{TRIM_CHARS}+|[fFdD]?{TRIM_CHARS}*$", "")
+    bare = F.regexp_replace(text, rf"^{TRIM_CHARS}+|[fFdD]?{TRIM_CHARS}*+\z", "")
     return bare.try_cast("double")
 
 

@@ -21,16 +21,16 @@ from motionframe.functions.grammar import READING_FIELDS
 
 # The byte-order mark some export files start with.
 BYTE_ORDER_MARK = "\ufeff"
-# A separator counts only when an even number of quotes follows it on the line.
-OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its separator: quoted up to a quote before the next separator, or plain.
+FIELD = '{0}("[^"]*+(?:""[^"]*+)*+"(?={0}|\\z)|[^{0}]*+)'
 
 
 def split_fields(line: Column, file_name: Column) -> Column:
     """Fields of a delimited line, separators inside quotes kept, quotes removed."""
-    tab = F.split(line, "\t" + OUTSIDE_QUOTES, -1)
-    comma = F.split(line, "," + OUTSIDE_QUOTES, -1)
-    raw = F.when(file_name.endswith(".tsv"), tab).otherwise(comma)
-    return F.transform(raw, unquote)
+    tab, comma = (
+        F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(FIELD.format(sep)), F.lit(1)) for sep in "\t,"
+    )
+    return F.transform(F.when(file_name.endswith(".tsv"), tab).otherwise(comma), unquote)
 
 
 def unquote(field: Column) -> Column:

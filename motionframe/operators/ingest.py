@@ -16,7 +16,6 @@ from motionframe.functions.grammar import (
     fail_on_invalid,
     parse_lines,
 )
-from motionframe.operators.repeats import rows_with_repeated_key
 
 LANDED_COLUMNS = ("line_id", "file_name", "line_no", "arrived_at")
 
@@ -71,15 +70,13 @@ def file_audit(lines: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Valid line texts held by more than one row, with copies and file count.
 
-    Candidate lines are found by hash first (:mod:`motionframe.operators.repeats`),
-    so only repeated lines are shuffled by their text. ``count_distinct`` is
+    ``count_distinct`` is
     planned as a two-level aggregate on (value, file) and then value, each with
     a map-side partial step, so a line repeated across a large share of the
     input never lands whole in one task.
     """
     parsed = parsed_lines(lines, guard_axes=False).filter("is_valid").select("value", "file_name")
-    candidates = rows_with_repeated_key(parsed, ["value"])
-    grouped = candidates.groupBy("value").agg(
+    grouped = parsed.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("file_count"),
     )

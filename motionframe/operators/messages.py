@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from motionframe.functions.grammar import READING_FIELDS, fail_on_invalid, parse_lines
 from motionframe.functions.text import decode_utf8, epoch_millis, floor_time, format_utc, parse_event_time
-from motionframe.operators.repeats import rows_with_repeated_key, split_by_key_repeats
 
 NULL_VALUE = "null_value"
 BAD_LINE = "bad_line"
@@ -104,15 +103,10 @@ def ingest_rows(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Values held by more than one message of the same partition.
-
-    Candidates are found by hash first, so only repeated payloads are
-    shuffled in full.
-    """
+    """Values held by more than one message of the same partition."""
     present = messages.filter(F.col("value").isNotNull()).select("partition", "value", "offset")
     grouped = (
-        rows_with_repeated_key(present, ["partition", "value"])
-        .groupBy("partition", "value")
+        present.groupBy("partition", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("offset").alias("first_offset"),
@@ -125,15 +119,12 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 def first_copies(messages: DataFrame) -> DataFrame:
     """Each (partition, value) once, at its smallest offset; null values pass through.
 
-    Batch form of the streaming deduplication. Messages whose payload surely
-    occurs once in its partition (by key hash) pass through without a
-    shuffle; only the others are grouped by (partition, value), keeping the
-    smallest offset's row, with a map-side partial step.
+    Batch form of the streaming deduplication. Repeats are combined before the
+    shuffle, keeping the smallest offset's row.
     """
     nulls = messages.filter(F.col("value").isNull())
     rest = messages.filter(F.col("value").isNotNull())
-    once, maybe = split_by_key_repeats(rest, ["partition", "value"])
     cols = [c for c in messages.columns if c not in ("partition", "value")]
-    kept = maybe.groupBy("partition", "value").agg(F.min_by(F.struct(*cols), F.col("offset")).alias("m"))
+    kept = rest.groupBy("partition", "value").agg(F.min_by(F.struct(*cols), F.col("offset")).alias("m"))
     kept = kept.select("partition", "value", "m.*").select(*messages.columns)
-    return once.unionByName(kept).unionByName(nulls)
+    return kept.unionByName(nulls)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def line_messages(lines: DataFrame) -> DataFrame:
     """One keyless message per landed line, valid or not; one trailing CR removed."""
-    text = F.regexp_replace(F.col("value"), "\r$", "")
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
     return lines.select(
         "file_name",
         "line_no",

@@ -1,11 +1,12 @@
 """Per-user running totals kept across runs, upserted from landed lines.
 
 The store is a folder with two tables: ``totals`` (user, x_sum,
-reading_count, updated_at), partitioned by version ``v``, and ``applied``,
-the files already counted with the version that counted them. A merge reads
-the newest version, adds the valid lines of files not yet applied, and
-writes the next version plus the newly applied files. Older versions stay
-readable, and a file is never counted twice.
+reading_count, updated_at), partitioned by version ``v`` and the ``attempt``
+that wrote it, and ``applied``, the files counted by each attempt. A merge
+lists its files first and then writes the next version, which is the commit:
+files of an attempt without totals don't count as applied. So a merge that
+stops anywhere can be run again, and a file is never counted twice. Older
+versions stay readable.
 
 Both sides of the upsert join are one row per user (the new lines are
 aggregated per user first), so a user holding a large share of the lines
@@ -15,6 +16,7 @@ adds one row to the join, not a hot partition.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,11 @@ def _paths(store: str) -> tuple[str, str]:
 def init_store(previous: DataFrame, store: str) -> None:
     """Create a store whose version 0 holds ``previous`` and no applied files."""
     totals_path, applied_path = _paths(store)
-    previous.select(*TOTALS_COLUMNS).withColumn("v", F.lit(0)).write.mode(
+    previous.select(*TOTALS_COLUMNS).withColumns({"v": F.lit(0), "attempt": F.lit("start")}).write.mode(
         "errorifexists"
-    ).partitionBy("v").parquet(totals_path)
+    ).partitionBy("v", "attempt").parquet(totals_path)
     spark = previous.sparkSession
-    spark.createDataFrame([], "file_name string, v int").write.mode("errorifexists").parquet(applied_path)
+    spark.createDataFrame([], "file_name string, attempt string").write.mode("errorifexists").parquet(applied_path)
 
 
 def current_version(spark: SparkSession, store: str) -> int:
@@ -49,7 +51,7 @@ def read_version(spark: SparkSession, store: str, version: int | None = None) ->
     totals_path, _ = _paths(store)
     if version is None:
         version = current_version(spark, store)
-    return spark.read.parquet(totals_path).filter(F.col("v") == version).drop("v")
+    return spark.read.parquet(totals_path).filter(F.col("v") == version).drop("v", "attempt")
 
 
 def user_deltas(lines: DataFrame) -> DataFrame:
@@ -82,11 +84,13 @@ def merge_lines(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
     """Apply the lines of files not yet applied; write and return the new version."""
     totals_path, applied_path = _paths(store)
     version = current_version(spark, store)
-    applied = spark.read.parquet(applied_path).select("file_name")
+    finished = spark.read.parquet(totals_path).select("attempt").distinct()
+    applied = spark.read.parquet(applied_path).join(finished, "attempt", "left_semi").select("file_name")
     fresh = lines.join(applied, "file_name", "left_anti")
+    attempt = F.lit(f"merge-{uuid.uuid4().hex}")
     merged = upsert(read_version(spark, store, version), user_deltas(fresh))
-    merged.withColumn("v", F.lit(version + 1)).write.mode("append").partitionBy("v").parquet(totals_path)
-    fresh.select("file_name").distinct().withColumn("v", F.lit(version + 1)).write.mode("append").parquet(
-        applied_path
-    )
+    fresh.select("file_name").distinct().withColumn("attempt", attempt).write.mode("append").parquet(applied_path)
+    merged.withColumns({"v": F.lit(version + 1), "attempt": attempt}).write.mode("append").partitionBy(
+        "v", "attempt"
+    ).parquet(totals_path)
     return read_version(spark, store, version + 1)

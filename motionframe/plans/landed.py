@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionframe.functions.grammar import HEADER_LINE, JAVA_DOUBLE_BODY, TRIM_CHARS, VALID_LINE_PATTERN
+from motionframe.plans.comparison import NUMBER, READING_LINE
+from motionframe.functions.grammar import HEADER_LINE
 from motionframe.functions.text import parse_event_time
 from motionframe.operators import ingest, stats, windows
 from motionframe.session import new_run_dir
@@ -160,7 +161,7 @@ def empty_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over a ``sensor_lines`` view, stating what the
 # validity-only reports above return; tests compare the jobs with them.
-_VALID = f"regexp_matches(value, '{VALID_LINE_PATTERN}')"
+_VALID = f"regexp_matches(value, '{READING_LINE}')"
 
 ACTIVITY_COUNTS_SQL = f"""
 SELECT string_split(value, ',')[2] AS activity, count(*) AS reading_count
@@ -251,7 +252,7 @@ def duckdb_number(text: str) -> str:
 
 # A single field that reads as a Java double, as a DuckDB condition.
 def duckdb_is_number(text: str) -> str:
-    return f"coalesce(regexp_matches({text}, '^{TRIM_CHARS}*{JAVA_DOUBLE_BODY}{TRIM_CHARS}*$'), false)"
+    return f"coalesce(regexp_matches({text}, '^{NUMBER}$'), false)"
 
 
 # The valid landed lines typed into readings, as a DuckDB common table expression.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionframe.functions.grammar import VALID_LINE_PATTERN
+from motionframe.plans.comparison import READING_LINE
 from motionframe.functions.text import floor_time
 from motionframe.operators import messages as msg
 from motionframe.operators import stats, windows
@@ -210,7 +210,7 @@ WITH decoded AS (
            AS line
   FROM sensor_messages
 ), typed AS (
-  SELECT *, "value" IS NOT NULL AND coalesce(regexp_matches(line, '{VALID_LINE_PATTERN}'), false) AS ok,
+  SELECT *, "value" IS NOT NULL AND coalesce(regexp_matches(line, '{READING_LINE}'), false) AS ok,
          string_split(line, ',') AS f
   FROM decoded
 ), readings AS (

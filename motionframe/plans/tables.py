@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from motionframe.functions.grammar import READING_FIELDS, VALID_LINE_PATTERN
+from motionframe.plans.comparison import READING_LINE
+from motionframe.functions.grammar import READING_FIELDS
 from motionframe.plans.landed import duckdb_number
 from motionframe.operators import catalog, exports, ingest, logs, replay, stats
 from motionframe.session import new_run_dir
@@ -129,8 +130,9 @@ def tolerant_sum_report(spark: SparkSession, folder: str, key: str = "activity")
 
 
 def replay_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed line as a keyless message, one trailing CR removed."""
-    return replay.line_messages(sensor_lines(spark, folder))
+    """Every landed line as a keyless message, one trailing CR removed, in file order."""
+    messages = replay.line_messages(sensor_lines(spark, folder))
+    return messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
 
 
 # Reference SQL (DuckDB dialect) over views of the catalog table and the log records.
@@ -145,7 +147,7 @@ FROM reading_table GROUP BY ALL HAVING count(*) > 1
 CATALOG_ROW_REPAIR_SQL = f"""
 WITH marked AS (
   SELECT *, activity IS NULL AND "timestamp" IS NULL AND xaxis IS NULL AND yaxis IS NULL AND zaxis IS NULL
-            AND coalesce(regexp_matches("user", '{VALID_LINE_PATTERN}'), false) AS broken,
+            AND coalesce(regexp_matches("user", '{READING_LINE}'), false) AS broken,
          string_split("user", ',') AS f
   FROM reading_table
 )
