@@ -8,7 +8,8 @@ that differs in up to three bits is missed. A pair counts when at most a fifth o
 line's words must be edited. Of each connected group of such lines, and of equal lines, the
 occurrence in the least doc_id and line stays.
 
-Lines that share two blocks are each compared with one of them, so links grow with the lines.
+Lines that share two blocks are each compared with two of them, so links grow with the lines. A
+link can be missed where more than three different lines share blocks each time.
 Lines under eight such words, and over two million, are compared for equality only. Lines without a
 letter never count as repeated. Null texts have no lines. Rows equal in doc_id and text count as
 one document.
@@ -87,10 +88,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     hashes = saved(simhashes(lines), "simhashes")
     members = hashes.select("node", F.explode(_keys(F.col("simhash"))).alias("key"))
     leaders = saved(
-        members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", "b"),
+        members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", F.explode(F.array("b", "last")).alias("b")),
         "line-leaders",
     )
-    pairs = saved(members.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "line-pairs")
+    pairs = saved(members.join(leaders, "key").where("node <> b").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = saved(wanted, "wanted-lines")
     n = wanted.count()
