@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,20 @@ from motionframe.session import new_run_dir
 STRIDE = 256
 BLOCK_TOKENS = 1_000_000
 END_ID = 0
+#: A block of plain ids.
+IDS = pa.schema(
+    {
+        "part": pa.int32(), "block": pa.int32(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()),
+        "n_tokens": pa.int64(), "wide": pa.bool_(), "ids": pa.binary(),
+    }
+)
 #: Unicode white space as the tokenizer's split pattern sees it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: No token of a byte-level vocabulary spans two of these runs, so each is encoded once.
-RUN = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: No token of a byte-level vocabulary spans two of these runs, so each is encoded once. A word
+#: is a run of its own where punctuation follows; an apostrophe may belong to the word.
+RUN = re.compile(
+    rf" ?[^\W_]++(?=[!-&(-/:-@\[-`{{-~{SPACE}]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
 
 
 class Encoder:
@@ -58,7 +70,7 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > 1_000_000:
@@ -74,29 +86,59 @@ class Encoder:
         return out
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches, with the ids of each text and the end id."""
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which thus share the runs it knows."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder, end = Encoder(tokenizer_json), np.array([END_ID], "<u4").tobytes()
-    for whole in batches:
-        for start in range(0, len(whole), 1000):
-            batch = whole.slice(start, 1000)
-            yield batch, [x + end for x in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
+    return Encoder(tokenizer_json)
 
 
-def _count(tokenizer_json: str) -> Callable:
+def _tokenize(tokenizer_json: str, block_tokens: int) -> Callable:
+    """Blocks of ids as little-endian 16-bit integers, or 32-bit ones where a block needs them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for _, texts in _encoded(batches, tokenizer_json):
-            found = np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        encoder, end, part = _encoder(tokenizer_json), np.array([END_ID], "<u4").tobytes(), TaskContext.get().partitionId()
+        block, docs, texts, held = 0, [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            sizes = [len(t) // 4 for t in texts]
+            ids = np.frombuffer(b"".join(texts), "<u4")
+            wide = bool(ids.max() >> 16)
+            values = [part, block, docs, sizes, len(ids), wide, ids.astype("<u4" if wide else "<u2").tobytes()]
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, IDS.types, strict=True)], schema=IDS)
+
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.slice(start, 1000)
+                encoded = encoder.encode([t or "" for t in batch["text"].to_pylist()])
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                    docs.append(doc_id)
+                    texts.append(ids + end)
+                    held += len(ids) // 4 + 1
+                    if held >= block_tokens:
+                        yield flush()
+                        block, docs, texts, held = block + 1, [], [], 0
+        if docs:
+            yield flush()
 
     return run
 
 
+def _ids(batch: pa.RecordBatch, i: int) -> np.ndarray:
+    return np.frombuffer(batch["ids"][i].as_buffer(), "<u4" if batch["wide"][i].as_py() else "<u2")
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        for i in range(len(batch)):
+            found = np.bincount(_ids(batch, i), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+
 def code_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
     """Bits for each id in the best prefix code with no code over ``longest``; 0 where unused.
 
@@ -169,29 +211,16 @@ class Code:
         return out.T.reshape(-1)[:n]
 
 
-def _encode_blocks(tokenizer_json: str, lengths: bytes, block_tokens: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part = Code(np.frombuffer(lengths, np.uint8)), TaskContext.get().partitionId()
-        block, docs, texts, held = 0, [], [], 0
+def _pack(lengths: bytes) -> Callable:
+    """Each block's ids replaced by their bit stream and its checkpoints."""
 
-        def flush() -> pa.RecordBatch:
-            payload, checkpoints = code.encode(np.concatenate([np.frombuffer(t, "<u4") for t in texts]))
-            sizes = [len(t) // 4 for t in texts]
-            values = [part, block, docs, sizes, sum(sizes), payload, checkpoints]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            names = ["part", "block", "doc_ids", "sizes", "n_tokens", "payload", "checkpoints"]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
-
-        for batch, encoded in _encoded(batches, tokenizer_json):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                docs.append(doc_id)
-                texts.append(ids)
-                held += len(ids) // 4
-                if held >= block_tokens:
-                    yield flush()
-                    block, docs, texts, held = block + 1, [], [], 0
-        if docs:
-            yield flush()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Code(np.frombuffer(lengths, np.uint8))
+        for batch in batches:
+            for i in range(len(batch)):
+                payload, checkpoints = code.encode(_ids(batch, i))
+                packed = [pa.array([payload]), pa.array([checkpoints], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns[:5], *packed], [*IDS.names[:5], "payload", "checkpoints"])
 
     return run
 
@@ -199,24 +228,19 @@ def _encode_blocks(tokenizer_json: str, lengths: bytes, block_tokens: int) -> Ca
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encodes every text of ``docs`` (doc_id, text) into a new token table at ``folder``.
 
-    Texts are tokenized twice, to count ids and to write them: that takes less than keeping
-    the ids of all texts in between.
+    Texts are sorted and tokenized once, into blocks of plain ids. Counts come from these, and
+    each block is then packed where it lies.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counted = texts.select("text").mapInArrow(_count(tokenizer_json), "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    place = "part int, block int, doc_ids array<long>, sizes array<long>, n_tokens long"
+    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    blocks = saved(texts.mapInArrow(_tokenize(tokenizer_json, block_tokens), f"{place}, wide boolean, ids binary"), "ids", "zstd")
+    counted = blocks.select("wide", "ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((r[0] for r in counted), default=0) + 1, np.int64)  # a vocabulary at most
     for token, n in counted:
         counts[token] = n
     lengths = code_lengths(counts, max(16, int(len(counts)).bit_length() + 2)).tobytes()
     docs.sparkSession.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(os.path.join(folder, "code"))
-    (
-        texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        .mapInArrow(
-            _encode_blocks(tokenizer_json, lengths, block_tokens),
-            "part int, block int, doc_ids array<long>, sizes array<long>, n_tokens long, payload binary, checkpoints array<long>",
-        )
-        .write.parquet(os.path.join(folder, "blocks"))
-    )
+    blocks.mapInArrow(_pack(lengths), f"{place}, payload binary, checkpoints array<long>").write.parquet(os.path.join(folder, "blocks"))
 
 
 def _decode_blocks(lengths: bytes, give: Callable[[np.ndarray], object], kind: pa.DataType) -> Callable:
