@@ -120,6 +120,18 @@ def test_mix_reaches_targets_and_repeats(spark, docs, nothing):
     assert mixing.mix_report(nothing).count() == 0
 
 
+def test_texts_encoded_by_runs_equal_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    texts = [  # made up, to hold every kind of border between runs
+        "", " ", "don't._a b.'s  x_y a²,b ½.ć.d é,f\x85g. h 12.5% 'll'.ve I've, we'll!x",
+        "a.\r\n b\x1c,c\x1d\x1e d", "<|endoftext|> a.b", "e\u0301. e\u0301x, \u4e2d\u6587,\u3002a \U0001f600.b", "a\u3000b.\u00a0 c ",
+    ]
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):  # new runs, then known ones
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == whole
+
+
 def test_token_files_round_trip(docs, nothing, scratch):
     from tokenizers import Tokenizer
 
