@@ -3,14 +3,15 @@
 A line is its lower-cased words without punctuation and digits. Its SimHash has 63 bits, each
 the majority of that bit among the hashes of its words, so that similar lines differ in few.
 Words of up to three letters don't count there: they are much the same in all lines.
-The bits are cut into five blocks. Lines that agree on any two blocks are candidates: no pair
-that differs in up to three bits is missed. A pair counts when at most a fifth of the longer
+The bits are cut into five blocks. SimHashes that agree on any two blocks, as all do that differ
+in up to three bits, and differ in at most 16 bits are candidates. A pair counts when at most a fifth of the longer
 line's words must be edited. Of each connected group of such lines, and of equal lines, the
 occurrence in the least doc_id and line stays.
 
-Lines that share two blocks are each compared with two of them, so links grow with the lines. A
-link can be missed where more than three different lines share blocks each time.
-Lines under eight such words, and over two million, are compared for equality only. Lines without a
+SimHashes that share two blocks are each compared with two of them, and so are lines of one
+SimHash, so links grow with the lines. A link can be missed where more than three different ones
+share blocks each time.
+Lines under eight such words, and over a million, are compared for equality only. Lines without a
 letter never count as repeated. Null texts have no lines. Rows equal in doc_id and text count as
 one document.
 """
@@ -22,7 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionframe.llm.common import saved
+from motionframe.llm.common import let, saved
 from motionframe.llm.components import connected
 from motionframe.llm.url_filter import bloom_filter
 
@@ -30,8 +31,10 @@ SIMILARITY = 0.8
 FEWEST_WORDS = 8
 #: First bit of each block, and the end.
 BLOCKS = (0, 13, 26, 39, 51, 63)
-#: Counters of 21 bits, three to a 64-bit number.
-LANE, MOST_WORDS = 21, (1 << 21) - 1
+#: Bits that a candidate may differ in. Unrelated lines differ in about 20 beside two equal blocks.
+FARTHEST = 16
+#: Bits of a counter for usual and for very long lines; both divide 63.
+NARROW, WIDE = 9, 21
 LETTERS = r"[^\p{L}]+"
 
 
@@ -44,23 +47,26 @@ def _words(line: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(line), LETTERS, " ")), " ")
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """node and simhash of the lines (node, line) that are long enough."""
-    words = lines.select("node", F.split(F.lower("line"), LETTERS).alias("words")).where(
-        F.size("words").between(FEWEST_WORDS, MOST_WORDS)
-    )
-    hashed = words.select("node", F.explode("words").alias("word")).where("length(word) > 3").select("node", F.xxhash64("word").alias("h"))
-    lanes = F.lit(1 | 1 << LANE | 1 << 2 * LANE)
-    sums = hashed.groupBy("node").agg(
-        F.count("*").alias("n"), *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(lanes)).alias(f"s{i}") for i in range(LANE))
-    )
-    simhash = F.lit(0).cast("long")
-    for i in range(LANE):
-        for lane in range(3):
-            ones = F.shiftrightunsigned(f"s{i}", lane * LANE).bitwiseAND(F.lit(MOST_WORDS))
-            simhash = simhash.bitwiseOR(F.when(2 * ones > F.col("n"), F.lit(1 << i + lane * LANE)).otherwise(F.lit(0)))
-    # Equal lines add up, which changes no majority.
-    return sums.where(F.col("n") >= FEWEST_WORDS).select("node", simhash.alias("simhash"))
+def simhash(line: Column) -> Column:
+    """The 63 majority bits of the line's longer words; null with too few or too many words."""
+
+    def majorities(hashes: Column, width: int) -> Column:
+        # One sum holds a counter of ``width`` bits for every ``width``-th bit. A counter starts so
+        # that its top bit is set once more than half of the words have the bit.
+        lanes = F.lit(sum(1 << i for i in range(0, BLOCKS[-1], width)))
+        start = (F.lit((1 << width - 1) - 1) - F.shiftright(F.size(hashes), 1)).cast("long") * lanes
+        found = F.lit(0).cast("long")
+        for i in range(width):
+            sums = F.aggregate(hashes, start, lambda s, h: s + F.shiftrightunsigned(h, i).bitwiseAND(lanes))
+            found = found.bitwiseOR(F.shiftleft(F.shiftrightunsigned(sums, width - 1).bitwiseAND(lanes), i))
+        return found
+
+    long_words = F.filter(F.split(F.lower(line), LETTERS), lambda w: F.length(w) > 3)
+    return let(F.transform(long_words, lambda w: F.xxhash64(w)), lambda h: (
+        F.when(F.size(h) < FEWEST_WORDS, None)
+        .when(F.size(h) < 1 << NARROW - 1, majorities(h, NARROW))
+        .when(F.size(h) < 1 << WIDE - 1, majorities(h, WIDE))
+    ))
 
 
 def _keys(simhash: Column) -> Column:
@@ -78,25 +84,50 @@ def _letters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(_words(line), code), "")), "UTF-16BE")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, body (a hash of the text), line_no from 0 and repeated, for each line with a letter.
-
-    ``repeated`` is false for the one occurrence of each group that stays.
-    """
-    lines = _lines(docs)
-    places = saved(lines.select("doc_id", "body", "line_no", "node"), "lines")
-    hashes = saved(simhashes(lines), "simhashes")
-    members = hashes.select("node", F.explode(_keys(F.col("simhash"))).alias("key"))
+def _candidates(places: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different lines to compare: of one SimHash, or of close ones."""
+    hashes = saved(
+        places.where("simhash is not null").groupBy("simhash").agg(F.min("node").alias("b"), F.max("node").alias("last")),
+        "simhashes",
+    )
+    shared = hashes.where("b <> last").select("simhash", F.explode(F.array("b", "last")).alias("b"))
+    equal = places.join(shared, "simhash").where("node <> b").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
+    # Mixed with its key, the least and the largest SimHash are other ones in each bucket.
+    mixed = lambda value: F.col(value).bitwiseXOR(F.xxhash64("key"))
+    members = hashes.select("simhash", F.explode(_keys(F.col("simhash"))).alias("key"))
     leaders = saved(
-        members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", F.explode(F.array("b", "last")).alias("b")),
+        members.groupBy("key").agg(F.min(mixed("simhash")).alias("least"), F.max(mixed("simhash")).alias("most"))
+        .where("least <> most").select("key", F.explode(F.array(mixed("least"), mixed("most"))).alias("leader")),
         "line-leaders",
     )
-    pairs = saved(members.join(leaders, "key").where("node <> b").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = saved(wanted, "wanted-lines")
+    close = saved(
+        members.join(leaders, "key")
+        .where((F.col("simhash") != F.col("leader")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("leader"))) <= FARTHEST))
+        .select(F.greatest("simhash", "leader").alias("x"), F.least("simhash", "leader").alias("y")).distinct(),
+        "close-simhashes",
+    )
+    named = lambda value, name: hashes.select(F.col("simhash").alias(value), F.col("b").alias(name))
+    return equal.union(close.join(named("x", "a"), "x").join(named("y", "b"), "y").select("a", "b")).distinct()
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, body (a hash of the text) and line_no from 0 of the lines that repeat another one.
+
+    The one occurrence of each group that stays is not among them.
+    """
+    return _repeated(docs, _places(docs))
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    return saved(_lines(docs).select("doc_id", "body", "line_no", "node", simhash(F.col("line")).alias("simhash")), "lines")
+
+
+def _repeated(docs: DataFrame, places: DataFrame) -> DataFrame:
+    pairs = saved(_candidates(places), "line-pairs")
+    wanted = saved(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted-lines")
     n = wanted.count()
     few = bloom_filter(wanted.select(F.col("node").alias("key")), n, places.count()) if n else None
-    bodies = lines.select("node", "line")
+    bodies = _lines(docs).select("node", "line")
     texts = saved(
         # The filter spares most lines the shuffle of the join; without it the join does all.
         (bodies.where(few.holds(F.col("node"))) if few else bodies).join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", _letters(F.col("line")).alias("letters")),
@@ -112,23 +143,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         places.join(roots, "node", "left").select("doc_id", "body", "line_no", F.coalesce("root", "node").alias("group")), "line-groups"
     )
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "body", "line_no")
-    first = grouped.groupBy("group").agg(F.min(place).alias("first"))
-    return grouped.join(first, "group").select("doc_id", "body", "line_no", (place != F.col("first")).alias("repeated"))
+    first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return grouped.join(first, "group").where(place != F.col("first")).select("doc_id", "body", "line_no")
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document with lines: doc_id, n_lines (with a letter), n_repeated and their numbers from 0."""
-    found = repeated_lines(docs).groupBy("doc_id", "body").agg(
-        F.countDistinct("line_no").alias("n_lines"),
-        F.array_sort(F.collect_set(F.when(F.col("repeated"), F.col("line_no")))).alias("repeated_lines"),
-    )
-    return found.select("doc_id", "n_lines", F.size("repeated_lines").cast("long").alias("n_repeated"), "repeated_lines")
+    places = _places(docs)
+    numbers = F.array_sort(F.collect_set("line_no"))
+    all_lines = places.groupBy("doc_id", "body").agg(F.size(F.collect_set("line_no")).cast("long").alias("n_lines"))
+    found = _repeated(docs, places).groupBy(F.col("doc_id").alias("of"), F.col("body").alias("hash")).agg(numbers.alias("repeated_lines"))
+    joined = all_lines.join(found, (F.col("body") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    lines = F.coalesce("repeated_lines", F.array().cast("array<int>"))
+    return joined.select("doc_id", "n_lines", F.size(lines).cast("long").alias("n_repeated"), lines.alias("repeated_lines"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; all rows and columns stay."""
     gone = saved(
-        repeated_lines(docs.select("doc_id", "text")).where("repeated").groupBy(F.col("doc_id").alias("of"), "body")
+        repeated_lines(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("of"), "body")
         .agg(F.collect_set("line_no").alias("gone")),
         "repeated-lines",
     )

@@ -190,6 +190,14 @@ def test_classifier_on_held_out_rows(spark, docs):
     assert {r.score for r in classifier.quality_scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_simhash_takes_the_majority_of_each_bit(spark):
+    df = spark.createDataFrame([(prose(i, n),) for i, n in enumerate([12, 60, 300, 2000])], "line string")
+    words = F.filter(F.split("line", " "), lambda w: F.length(w) > 3)
+    for r in df.select(fuzzy_lines.simhash(F.col("line")).alias("got"), F.transform(words, lambda w: F.xxhash64(w)).alias("h")).collect():
+        assert r.got == sum(1 << i for i in range(63) if 2 * sum(h >> i & 1 for h in r.h) > len(r.h))
+    assert spark.range(1).select(fuzzy_lines.simhash(F.lit("too few words"))).first()[0] is None
+
+
 def test_changed_lines_repeat(spark, docs, nothing):
     line = prose(20, 60)
     words = line.split()
