@@ -96,8 +96,10 @@ def _candidates(places: DataFrame) -> DataFrame:
     mixed = lambda value: F.col(value).bitwiseXOR(F.xxhash64("key"))
     members = hashes.select("simhash", F.explode(_keys(F.col("simhash"))).alias("key"))
     leaders = saved(
-        members.groupBy("key").agg(F.min(mixed("simhash")).alias("least"), F.max(mixed("simhash")).alias("most"))
-        .where("least <> most").select("key", F.explode(F.array(mixed("least"), mixed("most"))).alias("leader")),
+        members.groupBy("key").agg(F.min(mixed("simhash")).alias("least"), F.max(mixed("simhash")).alias("most"), F.count("*").alias("n"))
+        # Two that are alone in a bucket are settled here: most met by chance.
+        .where((F.col("n") > 2) | (F.col("n") == 2) & (F.bit_count(F.col("least").bitwiseXOR(F.col("most"))) <= FARTHEST))
+        .select("key", F.explode(F.array(mixed("least"), mixed("most"))).alias("leader")),
         "line-leaders",
     )
     close = saved(
