@@ -175,14 +175,24 @@ def test_watermark_drops_the_late_row(spark, tmp_path):
 def test_stream_partials_replace_on_retry(spark, tmp_path):
     data = _late_data_messages()
     topic = tmp_path / "topic"
-    spark.createDataFrame(data, mstream.MESSAGE_SCHEMA).write.parquet(str(topic))
-    out = str(tmp_path / "out")
-    stream = mstream.message_file_stream(spark, str(topic))
-    run_to_end(mstream.start_minute_partials(stream, out, str(tmp_path / "ck"), available_now=True))
-    first = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    total = sum(r.x_sum for r in spark.read.parquet(out).collect())
-    assert total == 127.0
-    assert first
+    # Files cut across broker minutes, and each becomes a micro-batch.
+    spark.createDataFrame(data, mstream.MESSAGE_SCHEMA).repartition(3).write.parquet(str(topic))
+    out, checkpoint = str(tmp_path / "out"), tmp_path / "ck"
+
+    def run():
+        stream = mstream.message_file_stream(spark, str(topic), max_files_per_trigger=1)
+        run_to_end(mstream.start_minute_partials(stream, out, str(checkpoint), available_now=True))
+        return sorted(tuple(r) for r in mstream.read_minute_partials(spark, out).collect())
+
+    first = run()
+    assert sum(r[-1] for r in first) == 127.0
+    assert len({r[:-1] for r in first}) == len(first)
+    last = max(int(f.name) for f in (checkpoint / "commits").iterdir() if f.name.isdigit())
+    assert last > 0
+    for name in (f"{last}", f".{last}.crc"):  # as if stopped before the commit
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert run() == first
+    assert (checkpoint / "commits" / f"{last}").exists()
 
 
 def test_stream_ingest_puts_each_message_in_one_table(spark, tmp_path, data_dir):
