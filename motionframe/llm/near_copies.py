@@ -8,8 +8,10 @@ alignment then decides: two texts are near copies when at most a fifth of the lo
 words must be edited to get from one to the other. Groups are the connected sets of these
 links and of equal texts.
 
-Within a set of texts that share a pair, each is compared with one leader, so that links grow
-with the rows, however large a group of copies is.
+Within a set of texts that share a pair, each is first compared with one leader, which settles
+most groups at little cost. Texts that are still in different groups then meet the others of
+their set, the closest first, until no two are left that could be near copies: counts of their
+words tell which could not.
 
 A null text is a copy of nothing. Empty texts are copies of each other.
 """
@@ -30,6 +32,10 @@ from motionframe.llm.components import connected
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 24
+#: Counters of a text's words, by hash. Each holds up to 255.
+COUNTERS = 128
+#: Texts that share a sketch are dealt into blocks of about so many.
+BLOCK = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,14 +82,24 @@ def sketches(words: np.ndarray, ways: int = SKETCHES) -> np.ndarray:
     return _mixed(labelled[least[0]] * np.uint64(3) + labelled[least[1]] + np.arange(ways, dtype=np.uint64))
 
 
+def profile(words: np.ndarray) -> bytes:
+    """Counts of the words by hash. Two profiles never differ by more than the texts' words do."""
+    counts = np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        found = [sketches(hashes.of(t)) if t else np.zeros(0, np.uint64) for t in batch["text"].to_pylist()]
+        words = [hashes.of(t or "") for t in batch["text"].to_pylist()]
+        found = [sketches(w) for w in words]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         flat = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["node"], lists], ["doc_id", "node", "sketches"])
+        sizes, profiles = pa.array(map(len, words), pa.int32()), pa.array(map(profile, words), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["node"], lists, sizes, profiles], ["doc_id", "node", "sketches", "size", "profile"]
+        )
 
 
 def banded_distance(a: list[np.ndarray], b: list[np.ndarray], band: int) -> np.ndarray:
@@ -167,24 +183,62 @@ def _near_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, node (fingerprint of the text) and root: rows of equal root are near copies.
+def closest(roots: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """For each text its closest ones of other groups that could be near copies, at most ``most``.
 
-    ``docs`` has doc_id and text. One row comes back per row that went in.
+    Sizes ascend. The last value tells whether there are more.
     """
-    texts = docs.select("doc_id", fingerprint(F.col("text")).alias("node"), "text")
-    sketched = saved(
-        texts.mapInArrow(_sketch_batches, "doc_id long, node binary, sketches array<long>"), "sketches"
-    )
-    members = sketched.select(F.explode("sketches").alias("sketch"), "node")
-    leaders = saved(
-        members.groupBy("sketch").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-        .where("b <> last").select("sketch", "b"),
-        "leaders",
+    starts = np.searchsorted(sizes, np.floor(sizes * SIMILARITY - 1e-6))
+    ends = np.searchsorted(sizes, np.ceil(sizes / SIMILARITY + 1e-6), "right")
+    for i, (start, end) in enumerate(zip(starts, ends, strict=True)):
+        others = start + np.flatnonzero(roots[start:end] != roots[i])
+        change = profiles[others] - profiles[i]
+        more, less = np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1)
+        apart = np.maximum(more, less)
+        could = apart <= np.floor(np.maximum(sizes[others], sizes[i]) * (1 - SIMILARITY) + 1e-9)
+        others, apart = others[could], apart[could]
+        if len(others):
+            yield i, others[np.argsort(apart, kind="stable")[:most]], len(others) > most
+
+
+def _closest_with(most: int):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch["members"]:
+                members = members.values.flatten()
+                order = np.argsort(members[2].to_numpy(), kind="stable")
+                nodes, roots, sizes, profiles = (m.take(pa.array(order)) for m in members)
+                counts = np.frombuffer(b"".join(profiles.to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
+                found = list(closest(roots.dictionary_encode().indices.to_numpy(), sizes.to_numpy(), counts, most))
+                if found:
+                    a = nodes.take(pa.array(np.repeat([i for i, *_ in found], [len(o) for _, o, _ in found])))
+                    b = nodes.take(pa.array(np.concatenate([o for _, o, _ in found])))
+                    more = pa.array(np.repeat([m for *_, m in found], [len(o) for _, o, _ in found]))
+                    yield pa.RecordBatch.from_arrays([a, b, more], ["a", "b", "more"])
+
+    return pairs
+
+
+def _left_pairs(shared: DataFrame, profiles: DataFrame, roots: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b) to compare of texts that share a sketch, but no group; ``more`` where some are left out."""
+    placed = shared.where("node <> b").join(roots, "node", "left").select("sketch", "node", F.coalesce("root", "node").alias("root"))
+    split = (
+        placed.groupBy("sketch").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n"))
+        .where("r <> s").select("sketch", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    pairs = saved(
-        members.join(leaders, "sketch").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs"
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, own), F.greatest(i, own)))
+    return (
+        placed.join(split, "sketch").join(profiles, "node")
+        .select("sketch", F.explode(blocks).alias("block"), F.struct("node", "root", "size", "profile").alias("member"))
+        .groupBy("sketch", "block").agg(F.collect_list("member").alias("members")).select("members")
+        .mapInArrow(_closest_with(most), "a binary, b binary, more boolean")
+        .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more"))
     )
+
+
+def _links(pairs: DataFrame, texts: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that are near copies."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     once = sketched.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
     bodies = saved(
@@ -197,7 +251,41 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         .join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
     )
-    roots = connected(compared.mapInArrow(_near_batches, "a binary, b binary"))
+    return compared.mapInArrow(_near_batches, "a binary, b binary")
+
+
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """doc_id, node (fingerprint of the text) and root: rows of equal root are near copies.
+
+    ``docs`` has doc_id and text. One row comes back per row that went in.
+    """
+    texts = docs.select("doc_id", fingerprint(F.col("text")).alias("node"), "text")
+    sketched = saved(
+        texts.mapInArrow(_sketch_batches, "doc_id long, node binary, sketches array<long>, size int, profile binary"), "sketches"
+    )
+    members = sketched.select(F.explode("sketches").alias("sketch"), "node")
+    leaders = saved(
+        members.groupBy("sketch").agg(F.min("node").alias("b"), F.max("node").alias("last"))
+        .where("b <> last").select("sketch", "b"),
+        "leaders",
+    )
+    shared = saved(members.join(leaders, "sketch").select("sketch", "node", "b").distinct(), "shared")
+    pairs = saved(shared.where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    roots = connected(_links(pairs, texts, sketched))
+    profiles = saved(
+        sketched.select("node", "size", "profile").join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]),
+        "profiles",
+    )
+    most = 4
+    while True:
+        pairs = saved(_left_pairs(shared, profiles, roots, most), "pairs")
+        n, more = pairs.agg(F.count("*"), F.max("more")).first()
+        if n:
+            known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = connected(known.union(_links(pairs.select("a", "b"), texts, sketched)))
+        if not more:
+            break
+        most *= 8  # what was compared in vain comes again, but is a small part of it
     return sketched.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("root")
     )

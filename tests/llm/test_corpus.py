@@ -56,6 +56,27 @@ def test_one_near_copy_of_each_group_stays(docs, nothing):
     assert near_copies.keep_one_of_each(nothing).count() == 0
 
 
+def test_large_group_of_edited_copies_stays_whole(spark, monkeypatch):
+    """Made-up copies of one text, each with other words replaced, so that many pairs are too far apart."""
+    luck, words = random.Random(5), prose(40, 200).split()
+    texts = [" ".join(f"new{luck.random()}" if luck.random() < 0.12 else w for w in words) for _ in range(200)]
+    hashes = near_copies.WordHashes()
+    found = [hashes.of(t) for t in texts]
+    keys = [set(near_copies.sketches(f).tolist()) for f in found]
+    group, border = {0}, [0]
+    while border:
+        i = border.pop()
+        left = [j for j in range(len(texts)) if j not in group and keys[i] & keys[j]]
+        new = [j for j, ok in zip(left, near_copies.near([found[i]] * len(left), [found[j] for j in left])) if ok]
+        group.update(new)
+        border += new
+    assert len(group) > 150
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (1000, 60):
+        monkeypatch.setattr(near_copies, "BLOCK", block)
+        assert {r.doc_id for r in near_copies.near_copy_classes(df).collect() if r.class_id == 0} == group
+
+
 def test_banded_distance_is_exact_within_its_band():
     luck = np.random.default_rng(0)
     a, b = ([luck.integers(0, 4, luck.integers(0, 20)).astype(np.uint64) for _ in range(80)] for _ in range(2))
