@@ -9,10 +9,11 @@ line's words must be edited. Of each connected group of such lines, and of equal
 occurrence in the least doc_id and line stays.
 
 SimHashes that share two blocks are each compared with two of them, and so are lines of one
-SimHash, so links grow with the lines. A link can be missed where more than three different ones
-share blocks each time.
-Lines under eight such words, and over a million, are compared for equality only. Lines without a
-letter never count as repeated. Null texts have no lines. Rows equal in doc_id and text count as
+SimHash. This first pass joins most lines of large groups with few comparisons. An exact search
+then finds all pairs between different groups: put in one order, rare ones first, the words of
+two lines that count as a pair share one of the first fifth and one more (prefix filter).
+
+Lines without a letter never count as repeated. Null texts have no lines. Rows equal in doc_id and text count as
 one document.
 """
 
@@ -36,6 +37,8 @@ FARTHEST = 16
 #: Bits of a counter for usual and for very long lines; both divide 63.
 NARROW, WIDE = 9, 21
 LETTERS = r"[^\p{L}]+"
+#: Counters that tell common words from rare ones.
+SLOTS = 1 << 14
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -112,6 +115,49 @@ def _candidates(places: DataFrame) -> DataFrame:
     return equal.union(close.join(named("x", "a"), "x").join(named("y", "b"), "y").select("a", "b")).distinct()
 
 
+def _first_words(docs: DataFrame) -> DataFrame:
+    """node, word: the first words of each line in one order of all words; also its size and parities.
+
+    Any order finds all pairs. With rare words first, few other lines share them.
+    ``parities`` has a bit for each 64th of all words: whether the line holds an odd number of them.
+    """
+    hashes = lambda line: F.transform(_words(line), lambda w: F.xxhash64(w))
+    slot = lambda h: F.pmod(h, F.lit(SLOTS)).cast("int")
+    counted = _lines(docs).select(F.explode(hashes(F.col("line"))).alias("h")).groupBy(slot(F.col("h")).alias("slot")).count()
+    levels = ["0"] * SLOTS
+    for at, n in counted.collect():  # at most one row per slot
+        levels[at] = str(n.bit_length())
+    known = F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
+    ranked = lambda h: F.shiftleft(F.get(known, slot(h)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    found = let(hashes(F.col("line")), lambda h: F.struct(
+        F.size(h).alias("size"),
+        F.aggregate(h, F.lit(0).cast("long"), lambda s, x: s.bitwiseXOR(bit(x))).alias("parities"),
+        F.slice(F.sort_array(F.array_distinct(F.transform(h, ranked))), F.lit(1), _allowed(F.size(h)) + 1).alias("words"),
+    ))
+    return _lines(docs).select("node", found.alias("found")).select(
+        "node", "found.size", "found.parities", F.explode("found.words").alias("word")
+    ).distinct()
+
+
+def _allowed(size: Column) -> Column:
+    return F.floor(size * (1 - SIMILARITY) + 1e-9).cast("int")
+
+
+def _left_pairs(first_words: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b) of lines of different groups that could be similar enough."""
+    placed = first_words.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    x, y = placed.alias("x"), placed.alias("y")
+    # Each edit changes the parity of two words at most, or of one where it changes the size.
+    apart = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
+    change = F.abs(F.col("x.size") - F.col("y.size"))
+    could = apart + change <= 2 * _allowed(F.greatest("x.size", "y.size"))
+    same_word = F.col("x.word") == F.col("y.word")
+    return x.join(y, same_word & (F.col("x.node") > F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & could).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")
+    ).distinct()
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, body (a hash of the text) and line_no from 0 of the lines that repeat another one.
 
@@ -124,11 +170,11 @@ def _places(docs: DataFrame) -> DataFrame:
     return saved(_lines(docs).select("doc_id", "body", "line_no", "node", simhash(F.col("line")).alias("simhash")), "lines")
 
 
-def _repeated(docs: DataFrame, places: DataFrame) -> DataFrame:
-    pairs = saved(_candidates(places), "line-pairs")
+def _similar(docs: DataFrame, pairs: DataFrame, n_places: int) -> DataFrame:
+    """Those of the pairs (a, b) of lines that are similar enough."""
     wanted = saved(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted-lines")
     n = wanted.count()
-    few = bloom_filter(wanted.select(F.col("node").alias("key")), n, places.count()) if n else None
+    few = bloom_filter(wanted.select(F.col("node").alias("key")), n, n_places) if n else None
     bodies = _lines(docs).select("node", "line")
     texts = saved(
         # The filter spares most lines the shuffle of the join; without it the join does all.
@@ -138,9 +184,16 @@ def _repeated(docs: DataFrame, places: DataFrame) -> DataFrame:
     compared = pairs.join(texts.select(F.col("node").alias("a"), F.col("letters").alias("x")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("letters").alias("y")), "b"
     )
-    allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - SIMILARITY) + 1e-9).cast("int")
-    near = F.call_function("levenshtein", F.col("x"), F.col("y"), allowed) >= 0
-    roots = connected(compared.where(near).select("a", "b"))
+    near = F.call_function("levenshtein", F.col("x"), F.col("y"), _allowed(F.greatest(F.length("x"), F.length("y")))) >= 0
+    return compared.where(near).select("a", "b")
+
+
+def _repeated(docs: DataFrame, places: DataFrame) -> DataFrame:
+    n_places = places.count()
+    roots = connected(_similar(docs, saved(_candidates(places), "line-pairs"), n_places))
+    left = saved(_left_pairs(saved(_first_words(docs), "first-words"), roots), "line-pairs")
+    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected(known.union(_similar(docs, left, n_places)))
     grouped = saved(
         places.join(roots, "node", "left").select("doc_id", "body", "line_no", F.coalesce("root", "node").alias("group")), "line-groups"
     )

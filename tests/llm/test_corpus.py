@@ -230,3 +230,15 @@ def test_changed_lines_repeat(spark, docs, nothing):
     assert clean == {0: texts[0], 1: "other", 2: texts[2], 3: ""}
     assert fuzzy_lines.without_repeated_lines(docs).count() == docs.count()
     assert fuzzy_lines.line_report(nothing).count() == 0
+
+
+def test_lines_with_replaced_words_are_all_found(spark):
+    """Made-up lines with a fifth of their words replaced, each near one other line only."""
+    luck, rows = random.Random(6), []
+    for i in range(60):
+        words = prose(100 + i, luck.choice([5, 10, 25, 60])).split()
+        changed = set(luck.sample(range(len(words)), len(words) // 5))
+        other = ["".join(luck.choices("qvwxz", k=8)) if j in changed else w for j, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (100 + i, " ".join(other))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in fuzzy_lines.line_report(df).collect() if r.n_repeated} == set(range(100, 160))
