@@ -1,6 +1,7 @@
 """Repeated lines across documents, also when slightly changed, by SimHash and edit distance.
 
-A line is its lower-cased words without punctuation and digits. Its SimHash has 63 bits, each
+A line is its lower-cased words without punctuation and digits; lines of the same words are equal.
+In scripts without spaces each letter is a word. Its SimHash has 63 bits, each
 the majority of that bit among the hashes of its words, so that similar lines differ in few.
 Words of up to three letters don't count there: they are much the same in all lines.
 The bits are cut into five blocks. SimHashes that agree on any two blocks, as all do that differ
@@ -37,17 +38,20 @@ FARTHEST = 16
 #: Bits of a counter for usual and for very long lines; both divide 63.
 NARROW, WIDE = 9, 21
 LETTERS = r"[^\p{L}]+"
+#: Scripts without spaces between words; each letter counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[\p{{L}}&&[{UNSPACED}]]|[\p{{L}}&&[^{UNSPACED}]]+"
 #: Counters that tell common words from rare ones.
 SLOTS = 1 << 14
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("node", F.xxhash64(F.array_join(_words(F.col("line")), " ")))
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.btrim(F.regexp_replace(F.lower(line), LETTERS, " ")), " ")
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0))
 
 
 def simhash(line: Column) -> Column:

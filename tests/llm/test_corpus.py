@@ -242,3 +242,9 @@ def test_lines_with_replaced_words_are_all_found(spark):
         rows += [(i, " ".join(words)), (100 + i, " ".join(other))]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in fuzzy_lines.line_report(df).collect() if r.n_repeated} == set(range(100, 160))
+
+
+def test_short_lines_repeat_by_their_words(spark):
+    texts = ["Page 3 of 10", "page 4 of 10\r", "Page of", "版权所有不得转载本文", "版权所有不得转载此文", "版权"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in fuzzy_lines.line_report(df).collect() if r.n_repeated) == [1, 2, 4]
