@@ -1,10 +1,9 @@
-"""Licence notices in documents: an exact set-similarity join of text blocks with templates.
+"""Licence notices in documents: runs of words that hold most of a template.
 
-A block is a line. It matches a template when it holds at least four fifths of the template's
-distinct words. Words are ordered by how many documents hold them, rarest first. A match must
-share one of the template's first words in this order (prefix filter), hold enough template
-words at all (length filter) and have enough left on both sides from the shared word on
-(positional filter). These filters lose no match; the remaining pairs are counted out.
+A notice may be wrapped over lines and stand among comment marks, so the words of the whole text
+count. A run is a quarter longer than the template. It matches when it holds at least four fifths
+of the template's distinct words, among them all that tell this licence from others. Only runs
+around the first of these telling words are looked at, which loses no match.
 
 Apart from that, phrases that name a licence are found wherever their words stand in a row.
 
@@ -24,20 +23,20 @@ CONTAINMENT = 0.8
 SPLIT = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-#: (family, label, notice). Of one family only the best match of a block counts.
+#: (family, label, telling words, notice). Of one family only the best match around a telling word counts.
 TEMPLATES = (
-    ("mit", "mit", "released under the mit license"),
-    ("mit", "mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction"),
-    ("apache", "apache", "licensed under the apache license version 2 0"),
-    ("gpl", "gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    ("gpl", "lgpl", "this library is licensed under the gnu lesser general public license version 3"),
-    ("mpl", "mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("bsd", "bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc", "cc-by", "licensed under cc by 4 0"),
-    ("cc", "cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc", "cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc", "cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("mit", "mit", "mit license", "released under the mit license"),
+    ("mit", "mit", "hereby permission granted software", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction"),
+    ("apache", "apache", "apache license", "licensed under the apache license version 2 0"),
+    ("gpl", "gpl", "general public license", "this work is licensed under the gnu general public license version 3"),
+    ("gpl", "gpl", "general public license", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl", "lgpl", "general lesser public license", "this library is licensed under the gnu lesser general public license version 3"),
+    ("mpl", "mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("bsd", "bsd", "redistribution source binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("cc", "cc-by", "cc by", "licensed under cc by 4 0"),
+    ("cc", "cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
+    ("cc", "cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
+    ("cc", "cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
 )
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -71,19 +70,31 @@ def _least(n: int) -> int:
     return math.ceil(CONTAINMENT * n - 1e-9)
 
 
-def license_report(docs: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES) -> DataFrame:
+def license_report(docs: DataFrame, templates: tuple[tuple[str, str, str, str], ...] = TEMPLATES) -> DataFrame:
     """doc_id, n_words, n_base, first_word, last_word, base_labels, labels and score per document.
 
     Base columns are about the phrases: places, and their least and largest start in words from
     0. ``labels`` adds those of matching templates. The score is the best containment, 1 where
     a phrase was found and 0 where nothing was. Documents without a find have empty labels.
     """
-    sets = [(family, label, sorted(set(notice.split()))) for family, label, notice in templates]
-    vocabulary = sorted({w for *_, words in sets for w in words})
-    fewest = min(_least(len(words)) for *_, words in sets)
-    known = F.array(*map(F.lit, vocabulary))
+    index = []
+    for family, label, telling, notice in templates:
+        words = sorted(set(notice.split()))
+        length = math.ceil(len(notice.split()) / CONTAINMENT)
+        index.append((telling.split()[0], family, label, telling.split(), words, len(words), _least(len(words)), length))
+    reach = max(length for *_, length in index)
+    anchors = sorted({first for first, *_ in index})
+
+    def around(w: Column) -> Column:
+        places = F.filter(F.transform(w, lambda x, i: F.struct(i.alias("at"), x.alias("word"))), lambda p: p["word"].isin(anchors))
+        return F.transform(places, lambda p: F.struct(
+            p["at"].alias("at"),
+            p["word"].alias("first"),
+            F.least(p["at"], F.lit(reach)).alias("here"),
+            F.slice(w, F.greatest(p["at"] - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("words"),
+        ))
+
     text = F.coalesce("text", F.lit(""))
-    shared = F.transform(F.split(F.lower(text), "\n"), lambda line: F.array_intersect(known, F.split(line, SPLIT)))
     scanned = saved(
         docs.select(
             "doc_id",
@@ -92,42 +103,26 @@ def license_report(docs: DataFrame, templates: tuple[tuple[str, str, str], ...]
                 F.size(w) - (F.get(w, F.lit(0)) == "").cast("int") - (F.element_at(w, -1) == "").cast("int"), F.lit(0)
             )).cast("long").alias("n_words"),
             _phrase_places(text).alias("places"),
-            let(shared, lambda s: F.struct(
-                F.array_distinct(F.flatten(s)).alias("words"),
-                F.filter(s, lambda b: F.size(b) >= fewest).alias("blocks"),
-            )).alias("found"),
+            let(_words(F.translate(text, UPPER, UPPER.lower())), around).alias("around"),
         ),
         "license-words",
     )
-    # At most one row per template word.
-    held = dict(scanned.select(F.explode("found.words").alias("word")).groupBy("word").count().collect())
-    order = sorted(vocabulary, key=lambda w: (held.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-    prefixes = []
-    for number, (family, label, words) in enumerate(sets):
-        ranked = sorted(words, key=rank.__getitem__)
-        prefixes += [
-            (w, i, number, family, label, len(words), _least(len(words)), ranked)
-            for i, w in enumerate(ranked[: len(words) - _least(len(words)) + 1])
-        ]
-    spark = docs.sparkSession
-    index = spark.createDataFrame(
-        prefixes, "word string, at int, template int, family string, label string, n int, least int, words array<string>"
-    )
-    blocks = scanned.select("unit", F.explode(F.array_distinct("found.blocks")).alias("block")).select(
-        "unit", F.array_intersect(F.array(*map(F.lit, order)), F.col("block")).alias("block")  # in global order
-    )
-    candidates = (
-        blocks.select("unit", "block", F.posexplode("block").alias("here", "word"))
-        .join(F.broadcast(index), "word")  # a few words of each template
-        .where("size(block) >= least and least(size(block) - here, n - at) + least(here, at) >= least")
-        .select("unit", "block", "template", "family", "label", "n", "least", "words").distinct()
+    known = docs.sparkSession.createDataFrame(
+        index,
+        "first string, family string, label string, telling array<string>, template array<string>, n int, least int, length int",
     )
-    common = F.size(F.array_intersect("block", "words"))
-    matches = candidates.where(common >= F.col("least")).select(
-        "unit", "block", "family", F.struct((common / F.col("n")).alias("score"), "n", "label").alias("match")
+
+    def held(start: Column) -> Column:
+        run = F.slice("words", start + 1, F.col("length"))
+        return F.when(F.size(F.array_except("telling", run)) == 0, F.size(F.array_intersect("template", run))).otherwise(0)
+
+    starts = F.sequence(F.greatest(F.col("here") - F.col("length") + 1, F.lit(0)), F.col("here"))
+    matches = (
+        scanned.select("unit", F.inline("around")).join(F.broadcast(known), "first")  # a row per template
+        .withColumn("common", F.array_max(F.transform(starts, held))).where("common >= least")
+        .select("unit", "at", "family", F.struct((F.col("common") / F.col("n")).alias("score"), "n", "label").alias("match"))
     )
-    best = matches.groupBy("unit", "block", "family").agg(F.max("match").alias("match"))
+    best = matches.groupBy("unit", "at", "family").agg(F.max("match").alias("match"))
     by_text = best.groupBy("unit").agg(F.collect_set("match.label").alias("more"), F.max("match.score").alias("best"))
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")

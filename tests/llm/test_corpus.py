@@ -248,3 +248,13 @@ def test_short_lines_repeat_by_their_words(spark):
     texts = ["Page 3 of 10", "page 4 of 10\r", "Page of", "版权所有不得转载本文", "版权所有不得转载此文", "版权"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.doc_id for r in fuzzy_lines.line_report(df).collect() if r.n_repeated) == [1, 2, 4]
+
+
+def test_wrapped_license_notices(spark):
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    texts = [bsd, "Released under the Apache License", "x " * 50 + "licensed\nunder CC\nBY-SA 4.0", "use in source and binary"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.license_report(df).collect()}
+    assert got == {0: "bsd", 1: "apache", 2: "cc-by-sa", 3: ""}
