@@ -132,7 +132,7 @@ def tolerant_sum_report(spark: SparkSession, folder: str, key: str = "activity")
 def replay_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line as a keyless message, one trailing CR removed, in file order."""
     messages = replay.line_messages(sensor_lines(spark, folder))
-    return messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    return messages.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
 
 
 # Reference SQL (DuckDB dialect) over views of the catalog table and the log records.

@@ -250,3 +250,16 @@ def test_duplicate_rows_treat_signed_zeros_and_nans_alike(spark):
     ]
     got = catalog.duplicate_rows(spark.createDataFrame(rows, SIX)).collect()
     assert [(r.user, r.copies) for r in got] == [("z", 2)]
+
+
+def test_lines_of_one_file_are_replayed_by_several_tasks_in_order(spark, monkeypatch):
+    lines = spark.range(5000).selectExpr("'one.csv' AS file_name", "CAST(id AS INT) AS line_no", "CAST(id AS STRING) AS value")
+    monkeypatch.setattr(tables, "sensor_lines", lambda *_: lines)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = tables.replay_messages(spark, "").select("line_no").rdd.glom().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert [r.line_no for part in parts for r in part] == list(range(5000))
+    assert sum(bool(part) for part in parts) > 1
