@@ -11,7 +11,9 @@ from motionframe.llm import (
     licenses,
     mixing,
     near_copies,
+    phrases,
     quality_rules,
+    resampling,
     sharding,
     token_files,
     url_filter,
@@ -68,3 +70,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page may be used, by its url."""
     return url_filter.url_verdicts(table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw that resembles the benchmark texts."""
+    return resampling.drawn_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
