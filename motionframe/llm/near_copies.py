@@ -8,12 +8,8 @@ alignment then decides: two texts are near copies when at most a fifth of the lo
 words must be edited to get from one to the other. Groups are the connected sets of these
 links and of equal texts.
 
-Within a set of texts that share a pair, each is first compared with one leader, which settles
-most groups at little cost. Texts that are still in different groups then meet the others of
-their set, the closest first, until no two are left that could be near copies: counts of their
-words tell which could not.
-
-A null text is a copy of nothing. Empty texts are copies of each other.
+Each text counts whole, however long. A null text is a copy of nothing. Empty texts are copies of
+each other. Repeated rows are equal texts.
 """
 
 from __future__ import annotations
@@ -27,23 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionframe.llm.common import fingerprint, saved
-from motionframe.llm.components import connected
+from motionframe.llm.groups import bodies_of, linked_groups, profile
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES = 24
-#: Counters of a text's words, by hash. Each holds up to 255.
-COUNTERS = 128
-#: Texts that share a sketch are dealt into blocks of about so many.
-BLOCK = 1000
+#: So many find nine of ten pairs even where a fifth of all words differ.
+SKETCHES = 60
 MIX = np.uint64(0x9E3779B97F4A7C15)
+WAYS = np.arange(SKETCHES, dtype=np.uint64)[:, None]
 
 
 class WordHashes(dict):
     """Hash of each word, kept for the next time; starts anew when it has grown large."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass"))
         return value
@@ -58,7 +52,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def sketches(words: np.ndarray, ways: int = SKETCHES) -> np.ndarray:
+def sketches(words: np.ndarray) -> np.ndarray:
     """One hash per way of the two least labelled shingles, in text order."""
     if not len(words):
         return np.zeros(0, np.uint64)
@@ -72,20 +66,16 @@ def sketches(words: np.ndarray, ways: int = SKETCHES) -> np.ndarray:
     seen = np.empty(n, np.uint64)
     seen[order] = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
     labelled = _mixed(runs + seen * MIX)
-    least = np.empty((2, ways), np.int64)
-    for way in range(ways):
-        values = (labelled ^ np.uint64(way * 0x632BE5AB)) * (MIX + np.uint64(2 * way)) >> np.uint64(1)
-        least[0, way] = values.argmin()
-        values[least[0, way]] = np.iinfo(np.uint64).max
-        least[1, way] = values.argmin()
+    least = np.concatenate([_two_least(labelled, WAYS[i : i + 10]) for i in range(0, SKETCHES, 10)], axis=1)
     least.sort(axis=0)  # text order
-    return _mixed(labelled[least[0]] * np.uint64(3) + labelled[least[1]] + np.arange(ways, dtype=np.uint64))
+    return _mixed(labelled[least[0]] * np.uint64(3) + labelled[least[1]] + WAYS[:, 0])
 
 
-def profile(words: np.ndarray) -> bytes:
-    """Counts of the words by hash. Two profiles never differ by more than the texts' words do."""
-    counts = np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+def _two_least(labelled: np.ndarray, ways: np.ndarray) -> np.ndarray:
+    values = (labelled ^ ways * np.uint64(0x632BE5AB)) * (MIX + np.uint64(2) * ways) >> np.uint64(1)
+    rows, least = np.arange(len(ways)), values.argmin(axis=1)
+    values[rows, least] = np.iinfo(np.uint64).max
+    return np.stack([least, values.argmin(axis=1)])
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,87 +161,15 @@ def _words_apart(a: np.ndarray, b: np.ndarray) -> int:
     return int(max(more[more > 0].sum(), -more[more < 0].sum()))
 
 
-def _near_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for whole in batches:
-        for start in range(0, len(whole), 500):
-            batch = whole.slice(start, 500)
-            texts = {}
-            words = lambda t: texts[t] if t in texts else texts.setdefault(t, hashes.of(t))
-            a, b = ([words(t) for t in batch[c].to_pylist()] for c in ("text_a", "text_b"))
-            keep = pa.array(near(a, b))
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
-
-
-def closest(roots: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
-    """For each text its closest ones of other groups that could be near copies, at most ``most``.
-
-    Sizes ascend. The last value tells whether there are more.
-    """
-    starts = np.searchsorted(sizes, np.floor(sizes * SIMILARITY - 1e-6))
-    ends = np.searchsorted(sizes, np.ceil(sizes / SIMILARITY + 1e-6), "right")
-    for i, (start, end) in enumerate(zip(starts, ends, strict=True)):
-        others = start + np.flatnonzero(roots[start:end] != roots[i])
-        change = profiles[others] - profiles[i]
-        more, less = np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1)
-        apart = np.maximum(more, less)
-        could = apart <= np.floor(np.maximum(sizes[others], sizes[i]) * (1 - SIMILARITY) + 1e-9)
-        others, apart = others[could], apart[could]
-        if len(others):
-            yield i, others[np.argsort(apart, kind="stable")[:most]], len(others) > most
-
-
-def _closest_with(most: int):
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members in batch["members"]:
-                members = members.values.flatten()
-                order = np.argsort(members[2].to_numpy(), kind="stable")
-                nodes, roots, sizes, profiles = (m.take(pa.array(order)) for m in members)
-                counts = np.frombuffer(b"".join(profiles.to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
-                found = list(closest(roots.dictionary_encode().indices.to_numpy(), sizes.to_numpy(), counts, most))
-                if found:
-                    a = nodes.take(pa.array(np.repeat([i for i, *_ in found], [len(o) for _, o, _ in found])))
-                    b = nodes.take(pa.array(np.concatenate([o for _, o, _ in found])))
-                    more = pa.array(np.repeat([m for *_, m in found], [len(o) for _, o, _ in found]))
-                    yield pa.RecordBatch.from_arrays([a, b, more], ["a", "b", "more"])
-
-    return pairs
-
-
-def _left_pairs(shared: DataFrame, profiles: DataFrame, roots: DataFrame, most: int) -> DataFrame:
-    """Pairs (a, b) to compare of texts that share a sketch, but no group; ``more`` where some are left out."""
-    placed = shared.where("node <> b").join(roots, "node", "left").select("sketch", "node", F.coalesce("root", "node").alias("root"))
-    split = (
-        placed.groupBy("sketch").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n"))
-        .where("r <> s").select("sketch", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, own), F.greatest(i, own)))
-    return (
-        placed.join(split, "sketch").join(profiles, "node")
-        .select("sketch", F.explode(blocks).alias("block"), F.struct("node", "root", "size", "profile").alias("member"))
-        .groupBy("sketch", "block").agg(F.collect_list("member").alias("members")).select("members")
-        .mapInArrow(_closest_with(most), "a binary, b binary, more boolean")
-        .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more"))
-    )
+def _could_be_near(a: np.ndarray, b: np.ndarray, more: np.ndarray, less: np.ndarray) -> np.ndarray:
+    return np.maximum(more, less) <= np.floor(np.maximum(a, b) * (1 - SIMILARITY) + 1e-9)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) that are near copies."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    once = sketched.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
-    bodies = saved(
-        texts.join(once.withColumnRenamed("node", "n"), (F.col("node") == F.col("n")) & texts["doc_id"].eqNullSafe(once["doc_id"]), "left_semi")
-        .select("node", "text").dropDuplicates(["node"]),
-        "texts",
-    )
-    compared = (
-        pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
-    return compared.mapInArrow(_near_batches, "a binary, b binary")
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        found = [hashes.of(t.as_py()).astype(np.uint32).tobytes() for t in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "body"])
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -259,33 +177,18 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text. One row comes back per row that went in.
     """
-    texts = docs.select("doc_id", fingerprint(F.col("text")).alias("node"), "text")
+    texts = docs.select("doc_id", fingerprint(F.col("text")).alias("mark"), "text")
     sketched = saved(
-        texts.mapInArrow(_sketch_batches, "doc_id long, node binary, sketches array<long>, size int, profile binary"), "sketches"
-    )
-    members = sketched.select(F.explode("sketches").alias("sketch"), "node")
-    leaders = saved(
-        members.groupBy("sketch").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-        .where("b <> last").select("sketch", "b"),
-        "leaders",
-    )
-    shared = saved(members.join(leaders, "sketch").select("sketch", "node", "b").distinct(), "shared")
-    pairs = saved(shared.where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
-    roots = connected(_links(pairs, texts, sketched))
-    profiles = saved(
-        sketched.select("node", "size", "profile").join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]),
-        "profiles",
+        texts.withColumnRenamed("mark", "node")
+        .mapInArrow(_sketch_batches, "doc_id long, node binary, sketches array<long>, size int, profile binary"),
+        "sketches",
     )
-    most = 4
-    while True:
-        pairs = saved(_left_pairs(shared, profiles, roots, most), "pairs")
-        n, more = pairs.agg(F.count("*"), F.max("more")).first()
-        if n:
-            known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-            roots = connected(known.union(_links(pairs.select("a", "b"), texts, sketched)))
-        if not more:
-            break
-        most *= 8  # what was compared in vain comes again, but is a small part of it
+    items = saved(sketched.where("size > 0").dropDuplicates(["node"]).withColumn("mark", F.col("node")), "distinct-texts")
+    members = items.select(F.explode("sketches").alias("key"), "node")
+    keys = saved(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-sketches")
+    shared = saved(members.join(keys, "key").select("key", "node", "n"), "shared")
+    bodies = bodies_of(texts, items, shared.select("node").distinct(), _word_hashes)
+    roots = linked_groups(shared, items.select("node", "size", "profile"), bodies, _could_be_near, near, np.uint32)
     return sketched.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("root")
     )

@@ -14,6 +14,7 @@ from motionframe.llm import (
     phrases,
     quality_rules,
     resampling,
+    set_joins,
     sharding,
     token_files,
     url_filter,
@@ -80,3 +81,8 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, score and rank of every document in a draw that resembles the benchmark texts."""
     return resampling.drawn_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group that it belongs to by overlap of shingles."""
+    return set_joins.linked_documents(table(spark, folder, "documents"))

@@ -13,6 +13,7 @@ from motionframe.llm import (
     classifier,
     decontamination,
     fuzzy_lines,
+    groups,
     licenses,
     mixing,
     near_copies,
@@ -73,10 +74,24 @@ def test_large_group_of_edited_copies_stays_whole(spark, monkeypatch):
     assert len(group) > 150
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for block in (1000, 60):
-        monkeypatch.setattr(near_copies, "BLOCK", block)
+        monkeypatch.setattr(groups, "BLOCK", block)
         assert {r.doc_id for r in near_copies.near_copy_classes(df).collect() if r.class_id == 0} == group
 
 
+@pytest.mark.parametrize("replaced", [0.1, 0.19])
+def test_most_pairs_share_a_sketch(replaced):
+    """Made-up pairs of 300 words, up to just within the stated similarity."""
+    luck, hashes, met = random.Random(6), near_copies.WordHashes(), []
+    for i in range(150):
+        words = prose(1000 + i, 300).split()
+        changed = set(luck.sample(range(300), int(replaced * 300)))
+        other = [f"new{i}x{at}" if at in changed else w for at, w in enumerate(words)]
+        a, b = (hashes.of(" ".join(t)) for t in (words, other))
+        assert near_copies.near([a], [b])[0]
+        met.append(bool(set(near_copies.sketches(a).tolist()) & set(near_copies.sketches(b).tolist())))
+    assert np.mean(met) >= 0.9
+
+
 def test_banded_distance_is_exact_within_its_band():
     luck = np.random.default_rng(0)
     a, b = ([luck.integers(0, 4, luck.integers(0, 20)).astype(np.uint64) for _ in range(80)] for _ in range(2))
