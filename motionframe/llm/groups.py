@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.common import saved, small_batches
 from motionframe.llm.components import connected
+from motionframe.llm.url_filter import bloom_filter
 
 #: Counters of a profile. Each holds up to 255.
 COUNTERS = 128
@@ -34,38 +35,58 @@ def profile(parts: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def _cross_pairs(starts: np.ndarray, groups: np.ndarray, most: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all two members of different groups within each block, some millions at a time."""
+    held, size = [], 0
+    for start, end in zip(starts, starts[1:], strict=False):
+        i, j = np.triu_indices(end - start, 1)
+        apart = groups[start + i] != groups[start + j]
+        held.append((start + i[apart], start + j[apart]))
+        size += len(held[-1][0])
+        if size > most:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def closest_pairs(
-    roots: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, could: Could, most: int
-) -> tuple[np.ndarray, np.ndarray, bool]:
-    """For each two groups their closest pairs that could be near, at most ``most``, and whether there are more."""
+    starts: np.ndarray, nodes: np.ndarray, groups: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, could: Could, most: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each two groups their closest pairs that could be near, at most ``most``, and whether there are more.
+
+    Members stand block by block, from ``starts``. Only members of one block are paired.
+    """
     found = [np.zeros((4, 0), np.int64)]
-    for i in range(len(roots) - 1):
-        others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
-        change = profiles[others] - profiles[i]
-        more, less = np.maximum(change, 0).sum(axis=1), np.maximum(-change, 0).sum(axis=1)
-        keep = could(np.broadcast_to(sizes[i], len(others)), sizes[others], more, less)
-        others = others[keep]
-        both = np.minimum(roots[i], roots[others]) * len(roots) + np.maximum(roots[i], roots[others])
-        found.append(np.stack([both, (more + less)[keep], np.broadcast_to(i, len(others)), others]))
-    both, apart, a, b = np.hstack(found)
-    order = np.lexsort([apart, both])
-    both = both[order]
-    place = np.arange(len(both)) - np.searchsorted(both, both)
-    kept = order[place < most]
-    return a[kept], b[kept], len(kept) < len(order)
+    for a, b in _cross_pairs(starts, groups):
+        both = np.minimum(nodes[a], nodes[b]) * len(nodes) + np.maximum(nodes[a], nodes[b])
+        once = np.unique(both, return_index=True)[1]  # many keys share the same pairs
+        for at in range(0, len(once), 20_000):
+            x, y = a[once[at : at + 20_000]], b[once[at : at + 20_000]]
+            change = profiles[y] - profiles[x]
+            more, all_changes = np.maximum(change, 0).sum(axis=1), np.abs(change).sum(axis=1)
+            keep = could(sizes[x], sizes[y], more, all_changes - more)
+            x, y = x[keep], y[keep]
+            two = np.minimum(groups[x], groups[y]) * len(nodes) + np.maximum(groups[x], groups[y])
+            found.append(np.stack([two, all_changes[keep], x, y]))
+    two, apart, a, b = np.hstack(found)
+    order = np.lexsort([apart, two])
+    two = two[order]
+    place = np.arange(len(two)) - np.searchsorted(two, two)
+    more = np.searchsorted(two, two, "right") - np.searchsorted(two, two) > most
+    return a[order[place < most]], b[order[place < most]], more[place < most]
 
 
 def _closest(could: Could, most: int) -> Callable:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch["members"]:
-                nodes, roots, sizes, profiles = members.values.flatten()
-                counts = np.frombuffer(b"".join(profiles.to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
-                groups = roots.dictionary_encode().indices.to_numpy().astype(np.int64)
-                a, b, more = closest_pairs(groups, sizes.to_numpy(), counts, could, most)
-                yield pa.RecordBatch.from_arrays(
-                    [nodes.take(pa.array(a)), nodes.take(pa.array(b)), pa.array([more] * len(a), pa.bool_())], ["a", "b", "more"]
-                )
+            blocks = batch["members"]
+            nodes, roots, sizes, profiles = blocks.flatten().flatten()
+            code = lambda names: names.dictionary_encode().indices.to_numpy().astype(np.int64)
+            counts = np.frombuffer(b"".join(profiles.to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
+            starts = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
+            a, b, more = closest_pairs(starts, code(nodes), code(roots), sizes.to_numpy(), counts, could, most)
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b)), pa.array(more)], ["a", "b", "more"])
 
     return pairs
 
@@ -129,7 +150,7 @@ def linked_groups(shared: DataFrame, items: DataFrame, bodies: DataFrame, could:
     leaders = dealt.groupBy("key", "block").agg(F.min("node").alias("b"))
     compared = saved(dealt.join(leaders, ["key", "block"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
     roots = connected(links(compared))
-    most, more = 1, True
+    most, more = 4, True
     while more:
         offered = saved(_left_pairs(shared, items, roots, could, most), "pairs")
         n, more = offered.agg(F.count("*"), F.max("more")).first()
@@ -138,15 +159,20 @@ def linked_groups(shared: DataFrame, items: DataFrame, bodies: DataFrame, could:
             compared = compared.union(pairs)
             known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = connected(known.union(links(pairs)))
-        most *= 8
+        most *= 64
     return roots
 
 
-def bodies_of(docs: DataFrame, items: DataFrame, nodes: DataFrame, made: Callable) -> DataFrame:
-    """node and body of all ``nodes``, each made from the text of one document.
+def bodies_of(docs: DataFrame, items: DataFrame, made: Callable) -> DataFrame:
+    """node and body of all ``items``, each made from the text of one document.
 
     ``items`` has node with the doc_id and mark (fingerprint of the text) of such a document.
     """
-    wanted = items.join(nodes, "node", "left_semi").select("node", F.col("doc_id").alias("id"), F.col("mark").alias("of"))
+    place = F.xxhash64("doc_id", "mark").alias("key")
+    places = saved(items.select(place), "places")
+    n = places.count()
+    if n:  # spares the texts of other documents the shuffle
+        docs = docs.where(bloom_filter(places, n, 8 * n).holds(place))
+    wanted = items.select("node", F.col("doc_id").alias("id"), F.col("mark").alias("of"))
     texts = docs.join(wanted, (F.col("mark") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
     return saved(texts.mapInArrow(made, "node binary, body binary").dropDuplicates(["node"]), "bodies")

@@ -14,7 +14,6 @@ each other. Repeated rows are equal texts.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,32 +23,20 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.common import fingerprint, saved
 from motionframe.llm.groups import bodies_of, linked_groups, profile
+from motionframe.llm.word_hashes import MIX, mixed, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: So many find nine of ten pairs even where a fifth of all words differ.
 SKETCHES = 60
-MIX = np.uint64(0x9E3779B97F4A7C15)
-WAYS = np.arange(SKETCHES, dtype=np.uint64)[:, None]
+#: Each way orders shingles by (hash ^ number) * odd number.
+WAYS = np.random.default_rng(3).integers(0, 1 << 32, (2, SKETCHES, 1), np.uint32) | np.array([0, 1], np.uint32)[:, None, None]
+ROWS, LAST = np.arange(SKETCHES, dtype=np.uint64), np.uint32((1 << 32) - 1)
 
 
-class WordHashes(dict):
-    """Hash of each word, kept for the next time; starts anew when it has grown large."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass"))
-        return value
-
-    def of(self, text: str) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * MIX
-    return x ^ (x >> np.uint64(29))
+def words_of(text: str) -> np.ndarray:
+    """A hash for each lower-cased word."""
+    return word_hashes(text.lower().encode("utf-8", "surrogatepass"))
 
 
 def sketches(words: np.ndarray) -> np.ndarray:
@@ -59,29 +46,29 @@ def sketches(words: np.ndarray) -> np.ndarray:
     n = max(1, len(words) - SHINGLE + 1)
     runs = np.zeros(n, np.uint64)
     for i in range(min(SHINGLE, len(words))):
-        runs = _mixed(runs + words[i : i + n])
+        runs = mixed(runs + words[i : i + n])
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    first = np.zeros(n, np.int64)  # where each run of equal shingles starts
+    np.multiply(np.arange(1, n), ranked[1:] != ranked[:-1], out=first[1:])
     seen = np.empty(n, np.uint64)
-    seen[order] = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    labelled = _mixed(runs + seen * MIX)
-    least = np.concatenate([_two_least(labelled, WAYS[i : i + 10]) for i in range(0, SKETCHES, 10)], axis=1)
+    seen[order] = np.arange(n) - np.maximum.accumulate(first)
+    labelled = mixed(runs + seen * MIX)
+    short = (labelled >> np.uint64(32)).astype(np.uint32)
+    least = np.empty((2, SKETCHES), np.int64)
+    step = max(1, 20_000 // n)  # ways at once, within some memory
+    for at in range(0, SKETCHES, step):
+        values = (short ^ WAYS[0, at : at + step]) * WAYS[1, at : at + step]
+        least[0, at : at + step] = found = values.argmin(axis=1)
+        values[np.arange(len(values)), found] = LAST
+        least[1, at : at + step] = values.argmin(axis=1)
     least.sort(axis=0)  # text order
-    return _mixed(labelled[least[0]] * np.uint64(3) + labelled[least[1]] + WAYS[:, 0])
-
-
-def _two_least(labelled: np.ndarray, ways: np.ndarray) -> np.ndarray:
-    values = (labelled ^ ways * np.uint64(0x632BE5AB)) * (MIX + np.uint64(2) * ways) >> np.uint64(1)
-    rows, least = np.arange(len(ways)), values.argmin(axis=1)
-    values[rows, least] = np.iinfo(np.uint64).max
-    return np.stack([least, values.argmin(axis=1)])
+    return mixed(labelled[least[0]] * np.uint64(3) + labelled[least[1]] + ROWS)
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        words = [hashes.of(t or "") for t in batch["text"].to_pylist()]
+        words = [words_of(t or "") for t in batch["text"].to_pylist()]
         found = [sketches(w) for w in words]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         flat = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
@@ -166,9 +153,8 @@ def _could_be_near(a: np.ndarray, b: np.ndarray, more: np.ndarray, less: np.ndar
 
 
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        found = [hashes.of(t.as_py()).astype(np.uint32).tobytes() for t in batch["text"]]
+        found = [words_of(t.as_py()).astype(np.uint32).tobytes() for t in batch["text"]]
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "body"])
 
 
@@ -183,11 +169,12 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         .mapInArrow(_sketch_batches, "doc_id long, node binary, sketches array<long>, size int, profile binary"),
         "sketches",
     )
-    items = saved(sketched.where("size > 0").dropDuplicates(["node"]).withColumn("mark", F.col("node")), "distinct-texts")
-    members = items.select(F.explode("sketches").alias("key"), "node")
+    once = saved(sketched.where("size > 0").dropDuplicates(["node"]).withColumn("mark", F.col("node")), "distinct-texts")
+    members = once.select(F.explode("sketches").alias("key"), "node")
     keys = saved(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-sketches")
     shared = saved(members.join(keys, "key").select("key", "node", "n"), "shared")
-    bodies = bodies_of(texts, items, shared.select("node").distinct(), _word_hashes)
+    items = saved(once.drop("sketches").join(shared.select("node").distinct(), "node", "left_semi"), "sketched-alike")
+    bodies = bodies_of(texts, items, _word_hashes)
     roots = linked_groups(shared, items.select("node", "size", "profile"), bodies, _could_be_near, near, np.uint32)
     return sketched.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("root")

@@ -93,10 +93,9 @@ def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             ids = np.frombuffer(batch["ids"][i].as_py(), np.uint32)
-            to = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
-            pairs = batch["numbers"][i].values
-            if pairs is not None:
-                to[pairs.field(0).to_numpy()] = pairs.field(1).to_numpy()
+            own, numbers = batch["numbers"][i].values.flatten()
+            to = np.zeros(len(own) + 1, np.uint32)
+            to[own.to_numpy()] = numbers.to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array([to[ids].tobytes()], pa.binary())], ["ids"])
 
 
@@ -313,8 +312,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     n_words = totals.agg(F.sum("n")).first()[0] or 0
     part_bits = max(0, (n_words // PART_WORDS).bit_length())
 
-    numbers = listed.join(vocabulary.drop("a"), ["lang", "word"]).groupBy("chunk").agg(
-        F.collect_list(F.struct("own", "number")).alias("numbers")  # at most the words of one chunk
+    # A chunk gets a number for each of its words, 0 for rare ones, so this grows as the texts do.
+    numbers = listed.join(vocabulary.drop("a"), ["lang", "word"], "left").groupBy("chunk").agg(
+        F.collect_list(F.struct("own", F.coalesce("number", F.lit(0)).alias("number"))).alias("numbers")
     )
     texts = saved(chunks.select("chunk", "ids").join(numbers, "chunk").select("ids", "numbers").mapInArrow(_renumber, "ids binary"), "word-numbers")
 

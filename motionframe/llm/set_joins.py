@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.common import fingerprint, saved
 from motionframe.llm.groups import bodies_of, linked_groups, profile
+from motionframe.llm.word_hashes import mixed, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -39,35 +40,21 @@ SEGMENTS = 0.36
 SLOTS, CELL = 1 << 20, 1 << 12
 #: Keys for each part of the index.
 PART_KEYS = 1 << 20
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, kept for the next time; starts anew when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * MIX
-    return x ^ (x >> np.uint64(29))
-
-
-def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
+def shingles(text: bytes) -> np.ndarray:
     """Hashes of the distinct shingles, in order."""
-    words = text.lower().split()  # of bytes, both know ASCII alone
-    if not words:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    codes = word_hashes(text.lower())  # of bytes, so only A-Z change
+    if not len(codes):
+        return codes
     n = max(1, len(codes) - SHINGLE + 1)
     runs = np.full(n, min(SHINGLE, len(codes)), np.uint64)
     for i in range(min(SHINGLE, len(codes))):
-        runs = _mixed(runs + codes[i : i + n])
-    return np.unique(runs)
+        runs = mixed(runs + codes[i : i + n])
+    runs.sort()
+    new = np.ones(n, bool)
+    np.not_equal(runs[1:], runs[:-1], out=new[1:])
+    return runs[new]
 
 
 def differences(a: int, b: int) -> int:
@@ -88,8 +75,8 @@ def subsets(items: np.ndarray) -> list[tuple[np.ndarray, int]]:
     largest, smallest, own = _largest_partner(n), -(-n * PERCENT // 100), n.bit_length()
     found = []
     if differences(n, largest) >= 1 >= differences(n, smallest):
-        whole = _mixed(items).sum(dtype=np.uint64)
-        found.append((_mixed(np.append(whole - _mixed(items), whole)), n + 1))
+        whole = mixed(items).sum(dtype=np.uint64)
+        found.append((mixed(np.append(whole - mixed(items), whole)), n + 1))
     if differences(n, largest) > 1:
         bands = [(own, differences(n, largest))]
         if smallest.bit_length() < own:
@@ -100,14 +87,13 @@ def subsets(items: np.ndarray) -> list[tuple[np.ndarray, int]]:
 
 def _band_keys(items: np.ndarray, band: int) -> np.ndarray:
     top, seed = (1 << band) - 1, np.uint64(band) * np.uint64(0xC2B2AE3D27D4EB4F & (1 << 56) - 1)
-    keys = _mixed(items + seed)
+    keys = mixed(items + seed)
     if top > OWN_SEGMENTS:
-        segment = (keys >> np.uint64(32)) % np.uint64(int(SEGMENTS * top))
-        order = np.argsort(segment)
-        segment = segment[order]
-        starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-        keys = np.add.reduceat(_mixed(keys)[order], starts)
-    return _mixed(keys)
+        segment = ((keys >> np.uint64(32)) % np.uint64(int(SEGMENTS * top))).astype(np.int64)
+        # Sums of 32-bit halves: doubles hold them exactly.
+        low, high = (np.bincount(segment, half).astype(np.uint64) for half in (keys & np.uint64(0xFFFFFFFF), mixed(keys) >> np.uint64(32)))
+        keys = (low + (high << np.uint64(32)))[np.bincount(segment) > 0]
+    return mixed(keys)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -142,11 +128,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = [pa.array(c, kind) for c, kind in zip(columns, kinds.values(), strict=True)]
         return pa.RecordBatch.from_arrays([doc_ids, marks, *made], names)
 
-    hashes, seen, counts = WordHashes(), _Seen(), np.zeros(SLOTS, np.int64)
+    seen, counts = _Seen(), np.zeros(SLOTS, np.int64)
     for batch in batches:
         nodes, sizes, profiles, keys = [], [], [], [np.zeros(0, np.uint64)]
         for text in _texts(batch):
-            items = shingles(text, hashes)
+            items = shingles(text)
             nodes.append(_node(items))
             sizes.append(len(items))
             profiles.append(profile(items))
@@ -196,11 +182,10 @@ def _index(levels: bytes, part_bits: int) -> Callable:
         ], ["part", "keys", "nodes"])
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), _Seen()
-        keys, nodes, size = [], [], 0
+        seen, keys, nodes, size = _Seen(), [], [], 0
         for batch in batches:
             for text in _texts(batch):
-                items = shingles(text, hashes)
+                items = shingles(text)
                 node = _node(items)
                 if seen.new(node) and (own := [cheapest(*band) for band in subsets(items)]):
                     keys.append(np.concatenate(own))
@@ -218,6 +203,12 @@ def _index(levels: bytes, part_bits: int) -> Callable:
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys that several sets have, with these sets. Parts of the index come in order."""
 
+    def runs(keys: np.ndarray) -> np.ndarray:
+        """How often each of the keys comes, which are in order."""
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        lengths = np.diff(np.append(starts, len(keys)))
+        return np.repeat(lengths, lengths)
+
     def once(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort([nodes[:, 1], nodes[:, 0], keys])
         keys, nodes = keys[order], nodes[order]
@@ -225,20 +216,20 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]).any(axis=1)
         return keys[new], nodes[new]
 
-    def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        _, where, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[where] > 1, counts[where]
-
     def result() -> Iterator[pa.RecordBatch]:
         if not held:
             return
         keys, nodes = (np.concatenate(c) for c in zip(*held, strict=True))
-        several, _ = repeated(keys)
+        order = np.argsort(keys)
+        several = order[runs(keys[order]) > 1]
         keys, nodes = once(keys[several], nodes[several])
-        several, counts = repeated(keys)
+        if not len(keys):
+            return
+        counts = runs(keys)
+        several = counts > 1
         whole = keys[several].astype(np.int64) | place << 32
         names = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), int(several.sum()), [None, pa.py_buffer(nodes[several].tobytes())])
-        yield pa.RecordBatch.from_arrays([pa.array(whole), names.cast(pa.binary()), pa.array(counts[several].astype(np.int64))], ["key", "node", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(whole), names.cast(pa.binary()), pa.array(counts[several])], ["key", "node", "n"])
 
     held, size, place = [], 0, None
     for batch in batches:
@@ -255,9 +246,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        found = pa.array([shingles(t, hashes).tobytes() for t in _texts(batch)], pa.binary())
+        found = pa.array([shingles(t).tobytes() for t in _texts(batch)], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["node"], found], ["node", "body"])
 
 
@@ -287,9 +277,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     shared = saved(
         index.repartition("part").sortWithinPartitions("part").mapInArrow(_shared, "key long, node binary, n long"), "shared-subsets"
     )
-    wanted = saved(shared.select("node").distinct(), "wanted-sets")
-    items = saved(rows.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "distinct-sets")
-    roots = linked_groups(shared, items.select("node", "size", "profile"), bodies_of(texts, items, wanted, _sets), _could_link, linked, np.uint64)
+    items = saved(rows.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "distinct-sets")
+    roots = linked_groups(shared, items.select("node", "size", "profile"), bodies_of(texts, items, _sets), _could_link, linked, np.uint64)
 
     placed = saved(rows.join(roots, "node", "left").select("doc_id", "size", F.coalesce("root", "node").alias("root")), "linked-documents")
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))

@@ -61,8 +61,7 @@ def test_large_group_of_edited_copies_stays_whole(spark, monkeypatch):
     """Made-up copies of one text, each with other words replaced, so that many pairs are too far apart."""
     luck, words = random.Random(5), prose(40, 200).split()
     texts = [" ".join(f"new{luck.random()}" if luck.random() < 0.12 else w for w in words) for _ in range(200)]
-    hashes = near_copies.WordHashes()
-    found = [hashes.of(t) for t in texts]
+    found = [near_copies.words_of(t) for t in texts]
     keys = [set(near_copies.sketches(f).tolist()) for f in found]
     group, border = {0}, [0]
     while border:
@@ -81,12 +80,12 @@ def test_large_group_of_edited_copies_stays_whole(spark, monkeypatch):
 @pytest.mark.parametrize("replaced", [0.1, 0.19])
 def test_most_pairs_share_a_sketch(replaced):
     """Made-up pairs of 300 words, up to just within the stated similarity."""
-    luck, hashes, met = random.Random(6), near_copies.WordHashes(), []
+    luck, met = random.Random(6), []
     for i in range(150):
         words = prose(1000 + i, 300).split()
         changed = set(luck.sample(range(300), int(replaced * 300)))
         other = [f"new{i}x{at}" if at in changed else w for at, w in enumerate(words)]
-        a, b = (hashes.of(" ".join(t)) for t in (words, other))
+        a, b = (near_copies.words_of(" ".join(t)) for t in (words, other))
         assert near_copies.near([a], [b])[0]
         met.append(bool(set(near_copies.sketches(a).tolist()) & set(near_copies.sketches(b).tolist())))
     assert np.mean(met) >= 0.9

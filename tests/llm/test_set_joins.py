@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from motionframe.llm import groups, set_joins
+from motionframe.llm import groups, set_joins, word_hashes
 
 
 def plain(rows):
@@ -82,3 +82,13 @@ def test_similar_sets_share_a_key_among_the_cheapest():
 
 def test_empty_table(spark):
     assert set_joins.linked_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_word_hashes_tell_words_apart(monkeypatch):
+    luck = random.Random(4)
+    words = ["".join(luck.choices("abé", k=luck.randint(1, 9))) for _ in range(20_000)] + ["x" * 3000]
+    text = "".join(w + luck.choice([" ", "\n\t ", "\r"]) for w in words).encode()
+    whole = word_hashes.word_hashes(b" " + text)
+    assert len(set(whole.tolist())) == len(set(words)) == len(set(zip(words, whole.tolist())))
+    monkeypatch.setattr(word_hashes, "STRETCH", 1000)
+    assert (word_hashes.word_hashes(text) == whole).all() and len(word_hashes.word_hashes(b" \n")) == 0
