@@ -147,7 +147,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     """doc_id, held_out, score (that quality is 1) and predicted for every document.
 
     Documents whose crc32(doc_id as text) leaves 1 when divided by 3 are held out: their labels
-    are never read. Without labels to learn from, every score is 0.5.
+    are never read. Without labels to learn from, every score is 0.5. A document with both labels
+    is learned from twice, once with each.
     """
     pooled = saved(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pool(word_vectors(docs)), "doc_id long, vector binary"),
@@ -155,8 +156,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     )
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     known = labels.where("quality in (0, 1)").where(~held_out).select("doc_id", "quality").distinct()
+    # Rows with the least hashes are learned from. Most others are left out before any are sorted.
+    share = min(1.0, 1.2 * most_rows / max(1, known.count()))
+    low = F.xxhash64("doc_id") <= F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63)
     sample = (
-        pooled.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "vector")
+        pooled.join(known.where(low), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "vector")
         .limit(most_rows).select("vector", "quality").collect()
     )
     if sample:

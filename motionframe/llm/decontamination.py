@@ -6,8 +6,10 @@ the edits fall, one piece stays whole. Exact hits of pieces are looked up in one
 document, and Myers' bit-parallel algorithm measures the edit distance around every hit.
 
 Items are searched in blocks of bounded size, each against all documents, so a benchmark of any
-size works. Items of under eight words are no evidence of a leak and are not searched. Null and
-empty texts hold no item.
+size works. Items of under eight words count only as exact copies, and those of under four words,
+which any text may hold by chance, only where they are the whole document. In scripts without
+spaces each letter is a word. Null and empty texts hold no item, and items without words are in none.
+Repeated rows are each searched; documents count whole, however long.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from pyspark.sql import functions as F
 from motionframe.llm.common import fingerprint, saved
 
 ERROR_SHARE = 0.2
-LEAST_WORDS = 8
+#: Shorter items must be copied exactly, and the shortest be the whole text.
+EXACT_BELOW, WHOLE_BELOW = 8, 4
 BLOCK_ITEMS = 50_000
-WORD = re.compile(r"[^\W_]+")
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,7 +39,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def budget(n_words: int) -> int:
-    return int(n_words * ERROR_SHARE + 1e-9)
+    return int(n_words * ERROR_SHARE + 1e-9) if n_words >= EXACT_BELOW else 0
 
 
 def best_match(item: list[int], passage: list[int]) -> tuple[int, int]:
@@ -70,7 +75,7 @@ class Pieces:
         self.items, found = [], {}
         for item_id, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
-            if len(ids) < LEAST_WORDS:
+            if not ids:
                 continue
             cuts = np.linspace(0, len(ids), budget(len(ids)) + 2).astype(int)
             for start, end in zip(cuts, cuts[1:], strict=False):
@@ -105,6 +110,8 @@ class Pieces:
         reached: dict[int, int] = {}
         for item, start in sorted(places):
             item_id, own = self.items[item]
+            if len(own) < WHOLE_BELOW and len(own) != len(ids):
+                continue
             slack = budget(len(own))
             if start + slack <= reached.get(item, -1):
                 continue  # the window before held all that this one would show

@@ -60,13 +60,10 @@ def _repeated_words(w: Column) -> Column:
         )
 
     def joined(hashes: Column, ahead: int) -> Column:
-        """Each hash combined with the one ``ahead`` places on; null near the end."""
-        return let(
-            hashes,
-            lambda h: F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.get(h, i + ahead), 5 * ahead))),
-        )
+        """Each hash combined with the one ``ahead`` places on; the last ones are of no use."""
+        return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + ahead))))
 
-    # Hashes of 1, 2, 4, then 8 words. Shifts keep the order of words significant.
+    # Hashes of 1, 2, 4, then 8 words.
     hashes = F.transform(w, lambda x: F.xxhash64(x))
     for ahead in (1, 2, 4):
         hashes = joined(hashes, ahead)

@@ -46,9 +46,9 @@ def interleaved(rows: DataFrame, shards: int) -> DataFrame:
     # A source of n rows has ceil(n k / buckets - 1/2) of them at fractions below k / buckets.
     below = F.expr(f"(2 * of * stretch + {buckets - 1}) div {2 * buckets}")
     positions = saved(
-        ranks.select("of_source", "of").distinct()
-        .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("stretch"), "of")
-        .groupBy("stretch").agg(F.sum(below).alias("first_position")),
+        ranks.select("of_source", "of").distinct().groupBy("of").agg(F.count("*").alias("alike"))  # only sizes matter
+        .select("alike", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("stretch"), "of")
+        .groupBy("stretch").agg(F.sum(F.col("alike") * below).alias("first_position")),
         "first-positions",
     )
     in_bucket = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("luck")) - 1

@@ -54,6 +54,10 @@ RUN = re.compile(
 )
 
 
+#: Bytes of known runs that a worker keeps, and the longest that is worth keeping.
+MOST_KNOWN, LONGEST_KNOWN = 150_000_000, 40
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers, run by run.
 
@@ -67,22 +71,26 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > 1_000_000:
+        if self.size > MOST_KNOWN:
             self.known.clear()
+            self.size = 0
         whole = [any(s in t for s in self.special) for t in texts]
         runs = [[t] if w else RUN.findall(t) for t, w in zip(texts, whole, strict=True)]
         new = [r for r in set().union(*runs) if r not in self.known]
         self.known.update(zip(new, self._encode(new), strict=True))
         out = [b"".join(map(self.known.__getitem__, r)) for r in runs]
-        for text, alone in zip(texts, whole, strict=True):
-            if alone:
-                self.known.pop(text, None)
+        for run in new:
+            if len(run) > LONGEST_KNOWN:
+                del self.known[run]
+            else:
+                self.size += 150 + 5 * len(run)  # bytes, about
         return out
 
 
