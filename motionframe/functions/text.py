@@ -49,3 +49,8 @@ def number_text(x: Column) -> Column:
 def report_line(key: Column, total: Column) -> Column:
     """A ``key: value`` report line."""
     return F.concat(key, F.lit(": "), number_text(total))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session zone."""
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")).cast("date")

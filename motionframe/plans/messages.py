@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from motionframe.plans.comparison import READING_LINE
 from motionframe.functions.text import floor_time
 from motionframe.operators import messages as msg
-from motionframe.operators import stats, windows
+from motionframe.operators import bouts, nightly, stats, windows
 from motionframe.plans.landed import duckdb_number
+from motionframe.session import new_run_dir
 from motionframe.sources.tables import sensor_messages
 
 WATERMARK_DELAY_S = 120
@@ -55,7 +56,11 @@ def message_sliding_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 def message_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Strict form over broker time, every window from first to last, empty ones flagged."""
     readings = msg.strict_readings(sensor_messages(spark, folder))
-    found = windows.sliding_stats(readings, "broker_time")
+    return flagged_windows(spark, windows.sliding_stats(readings, "broker_time"))
+
+
+def flagged_windows(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """Window statistics with the empty windows between them, flagged."""
     full = windows.fill_empty_windows(spark, found)
     return full.select(
         "window_start",
@@ -82,6 +87,16 @@ def activity_event_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
     return windows.sliding_stats(usable(spark, folder), "event_time", keys=["activity"])
 
 
+def activity_bouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's bouts of one activity, numbered in time."""
+    return bouts.activity_bouts(msg.usable_readings(sensor_messages(spark, folder), ("topic",)))
+
+
+def nightly_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every night's version of the daily report, published to a new store."""
+    return nightly.publish(usable(spark, folder), new_run_dir(spark, "nightly-report"))
+
+
 def partial_sums(readings: DataFrame) -> DataFrame:
     """Per one-minute broker-time batch, activity and event minute: x sum."""
     return readings.groupBy(
@@ -223,6 +238,31 @@ WITH decoded AS (
 )
 """
 
+ACTIVITY_BOUTS_SQL = MESSAGE_READINGS_CTE + f"""
+, placed AS (
+  SELECT *, coalesce(activity = lag(activity) OVER o AND event_time - lag(event_time) OVER o <= INTERVAL {bouts.PAUSE_S} SECOND, false) AS goes_on
+  FROM usable WINDOW o AS (PARTITION BY "user" ORDER BY event_time, "partition", "offset")
+), numbered AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (
+    PARTITION BY "user" ORDER BY event_time, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS bout_no
+  FROM placed
+)
+SELECT "user", bout_no::BIGINT AS bout_no, any_value(activity) AS activity, min(event_time) AS bout_start,
+       max(event_time) AS bout_end, count(*) AS reading_count
+FROM numbered GROUP BY "user", bout_no
+"""
+
+NIGHTLY_ACTIVITY_REPORT_SQL = MESSAGE_READINGS_CTE + """
+, dated AS (
+  SELECT CAST(broker_time AS DATE) AS run_date, CAST(event_time AS DATE) AS event_date, activity, xaxis FROM usable
+), nights AS (
+  SELECT DISTINCT run_date, event_date, activity FROM dated
+)
+SELECT n.run_date, event_date, activity, count(*) AS reading_count,
+       sum(xaxis) / count(*) AS x_avg, min(xaxis) AS x_min, max(xaxis) AS x_max
+FROM nights n JOIN dated d USING (event_date, activity) WHERE d.run_date <= n.run_date GROUP BY n.run_date, event_date, activity
+"""
+
 EVENT_TIME_COLUMNS_SQL = MESSAGE_READINGS_CTE + """
 SELECT "partition", "offset", event_time, epoch_ms(event_time) AS event_ms,
        date_trunc('minute', event_time) AS minute_start, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS event_text

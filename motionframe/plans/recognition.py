@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,19 @@ def train(training: DataFrame, trees: int = 20, depth: int = 10, seed: int = 7):
     return Pipeline(stages=stages).fit(training)
 
 
+def save_predictor(model, path: str) -> None:
+    """Save what predicts from the axes alone, so that it labels readings of any activity."""
+    PipelineModel(stages=model.stages[1:]).write().save(path)
+
+
+def train_and_save(lines: DataFrame, path: str) -> str:
+    """Learn from all labelled readings of ``lines``, save the model below ``path`` and return its place."""
+    stored, model = os.path.join(path, "labelled"), os.path.join(path, "model")
+    labelled_readings(lines).write.parquet(stored)
+    save_predictor(train(lines.sparkSession.read.parquet(stored)), model)
+    return model
+
+
 def predict(model, test: DataFrame) -> DataFrame:
     """line_id, the true activity and the predicted one for each test line."""
     return model.transform(test).select("line_id", "activity", "predicted")

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from motionframe.plans import landed, messages, tables
+from motionframe.plans import landed, messages, readings, tables
 
 CASES = [
     (landed.activity_counts, landed.ACTIVITY_COUNTS_SQL),
@@ -35,6 +35,10 @@ CASES = [
     (messages.activity_event_sliding_stats, messages.ACTIVITY_EVENT_SLIDING_STATS_SQL),
     (messages.event_minute_sums_watermarked, messages.EVENT_MINUTE_SUMS_WATERMARKED_SQL),
     (messages.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
+    (messages.activity_bouts, messages.ACTIVITY_BOUTS_SQL),
+    (messages.nightly_activity_report, messages.NIGHTLY_ACTIVITY_REPORT_SQL),
+    (readings.reading_consolidation, readings.READING_CONSOLIDATION_SQL),
+    (readings.activity_window_features, readings.ACTIVITY_WINDOW_FEATURES_SQL),
     (messages.user_activity_minutes, messages.USER_ACTIVITY_MINUTES_SQL),
 ]
 VIEWS = ["sensor_lines", "sensor_messages", "reading_table", "reading_log"]
@@ -71,4 +75,6 @@ def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
 
 
 def _key(row):
-    return tuple(repr(v) if not isinstance(v, float) else "" for v in row)
+    """Order by everything but numbers, and among equals by numbers that rounding leaves alone."""
+    texts = tuple(repr(v) if not isinstance(v, float) else "" for v in row)
+    return texts, tuple(f"{v + 0.0:.6g}" for v in row if isinstance(v, float))
