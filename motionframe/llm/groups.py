@@ -21,7 +21,7 @@ from motionframe.llm.components import connected
 from motionframe.llm.url_filter import bloom_filter
 
 #: Counters of a profile. Each holds up to 255.
-COUNTERS = 128
+COUNTERS = 256
 #: Items of a key are dealt into blocks of about so many.
 BLOCK = 1000
 
@@ -98,11 +98,13 @@ def _left_pairs(shared: DataFrame, items: DataFrame, roots: DataFrame, could: Co
     the others; every block of others meets every block.
     """
     placed = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    counted = placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")
+    counted = placed.groupBy("key", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).groupBy("key").agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"), F.bit_xor("who").alias("who")
     )
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    split = counted.where("groups > 1").select(
+    # Of keys with the same nodes one is enough.
+    once = counted.where("groups > 1").groupBy("who", "n").agg(F.min(F.struct("key", "main")).alias("one")).select("one.*", "n")
+    split = once.select(
         "key", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("few"), blocks(F.col("main.n")).alias("many")
     )
     own = lambda n: F.pmod(F.xxhash64("node", "key"), F.col(n)).cast("int")
@@ -131,48 +133,71 @@ def _near_pairs(near: Near, kind: type) -> Callable:
     return kept
 
 
-def linked_groups(shared: DataFrame, items: DataFrame, bodies: DataFrame, could: Could, near: Near, kind: type) -> DataFrame:
+def _possible(could: Could) -> Callable:
+    """Those of the pairs (a, b) that could be near by their profiles."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16) for c in ("x", "y"))
+            change = y - x
+            more = np.maximum(change, 0).sum(axis=1)
+            keep = pa.array(could(batch["m"].to_numpy(), batch["n"].to_numpy(), more, more - change.sum(axis=1)), pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
+
+    return kept
+
+
+def linked_groups(
+    shared: DataFrame, items: DataFrame, fetch: Callable[[DataFrame], DataFrame], could: Could, near: Near, kind: type
+) -> DataFrame:
     """node and root (the least node of its group) of all items linked to others, but the roots.
 
-    ``shared`` has key, node and n (how many nodes have the key), ``items`` node, size and profile,
-    ``bodies`` node and body: numbers of type ``kind``, which ``near`` compares.
+    ``shared`` has key, node and n (how many nodes have the key), ``items`` node, size and profile.
+    ``fetch`` gives node and body of some nodes: numbers of type ``kind``, which ``near`` compares.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
+        bodies = fetch(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
         joined = pairs.join(bodies.select(F.col("node").alias("a"), F.col("body").alias("x")), "a").join(
             bodies.select(F.col("node").alias("b"), F.col("body").alias("y")), "b"
         )
+        spread = joined.select("a", "b", "x", "y").repartition(8 + pairs.count() // 2000, "a", "b")  # comparing takes longer than moving
         with small_batches(pairs.sparkSession):
-            return saved(joined.select("a", "b", "x", "y").mapInArrow(_near_pairs(near, kind), "a binary, b binary"), "near-pairs")
+            return saved(spread.mapInArrow(_near_pairs(near, kind), "a binary, b binary"), "near-pairs")
 
     block = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / BLOCK)).alias("block")
     dealt = shared.select("key", block, "node")
     leaders = dealt.groupBy("key", "block").agg(F.min("node").alias("b"))
-    compared = saved(dealt.join(leaders, ["key", "block"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    led = dealt.join(leaders, ["key", "block"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    small = items.select("node", "size", "profile")
+    compared = saved(
+        led.join(small.toDF("a", "m", "x"), "a").join(small.toDF("b", "n", "y"), "b").select("a", "b", "m", "n", "x", "y")
+        .mapInArrow(_possible(could), "a binary, b binary"),
+        "pairs",
+    )
     roots = connected(links(compared))
-    most, more = 4, True
+    most, more = 256, True
     while more:
-        offered = saved(_left_pairs(shared, items, roots, could, most), "pairs")
-        n, more = offered.agg(F.count("*"), F.max("more")).first()
-        if n:
-            pairs = saved(offered.select("a", "b").join(compared, ["a", "b"], "left_anti"), "pairs")
+        offered = saved(_left_pairs(shared, small, roots, could, most), "pairs")
+        more = offered.agg(F.max("more")).first()[0]
+        pairs = saved(offered.select("a", "b").join(compared, ["a", "b"], "left_anti"), "pairs")
+        if not pairs.isEmpty():
             compared = compared.union(pairs)
             known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = connected(known.union(links(pairs)))
-        most *= 64
+        most *= 256
     return roots
 
 
-def bodies_of(docs: DataFrame, items: DataFrame, made: Callable) -> DataFrame:
-    """node and body of all ``items``, each made from the text of one document.
+def bodies_of(docs: DataFrame, items: DataFrame, made: Callable, nodes: DataFrame) -> DataFrame:
+    """node and body of all ``nodes``, each made from the text of one document.
 
     ``items`` has node with the doc_id and mark (fingerprint of the text) of such a document.
     """
     place = F.xxhash64("doc_id", "mark").alias("key")
-    places = saved(items.select(place), "places")
-    n = places.count()
-    if n:  # spares the texts of other documents the shuffle
-        docs = docs.where(bloom_filter(places, n, 8 * n).holds(place))
-    wanted = items.select("node", F.col("doc_id").alias("id"), F.col("mark").alias("of"))
-    texts = docs.join(wanted, (F.col("mark") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
-    return saved(texts.mapInArrow(made, "node binary, body binary").dropDuplicates(["node"]), "bodies")
+    wanted = saved(items.join(nodes, "node", "left_semi").select("node", "doc_id", "mark"), "wanted-texts")
+    n = wanted.count()
+    if n and (few := bloom_filter(wanted.select(place), n, 16 * n)):  # spares other texts the shuffle
+        docs = docs.where(few.holds(place))
+    texts = docs.join(wanted.toDF("node", "id", "of"), (F.col("mark") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")))
+    return saved(texts.select("node", "text").mapInArrow(made, "node binary, body binary").dropDuplicates(["node"]), "bodies")

@@ -15,6 +15,7 @@ each other. Repeated rows are equal texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +135,8 @@ def near(a: list[np.ndarray], b: list[np.ndarray], similarity: float = SIMILARIT
             while end < len(left) and (end - start) * (longest[left[end]] + band) < 300_000:
                 end += 1
             part = left[start:end]
-            result[part] = banded_distance([a[i] for i in part], [b[i] for i in part], band) <= allowed[part]
+            enough = min(band, int(allowed[part].max()))
+            result[part] = banded_distance([a[i] for i in part], [b[i] for i in part], enough) <= allowed[part]
             start = end
         left = [i for i in left if not result[i] and band < allowed[i]]
         band *= 4
@@ -174,8 +176,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     keys = saved(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-sketches")
     shared = saved(members.join(keys, "key").select("key", "node", "n"), "shared")
     items = saved(once.drop("sketches").join(shared.select("node").distinct(), "node", "left_semi"), "sketched-alike")
-    bodies = bodies_of(texts, items, _word_hashes)
-    roots = linked_groups(shared, items.select("node", "size", "profile"), bodies, _could_be_near, near, np.uint32)
+    roots = linked_groups(shared, items, partial(bodies_of, texts, items, _word_hashes), _could_be_near, near, np.uint32)
     return sketched.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("root")
     )

@@ -19,6 +19,7 @@ whole. Repeated rows and texts with equal sets are linked with each other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -278,7 +279,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
         index.repartition("part").sortWithinPartitions("part").mapInArrow(_shared, "key long, node binary, n long"), "shared-subsets"
     )
     items = saved(rows.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "distinct-sets")
-    roots = linked_groups(shared, items.select("node", "size", "profile"), bodies_of(texts, items, _sets), _could_link, linked, np.uint64)
+    roots = linked_groups(shared, items, partial(bodies_of, texts, items, _sets), _could_link, linked, np.uint64)
 
     placed = saved(rows.join(roots, "node", "left").select("doc_id", "size", F.coalesce("root", "node").alias("root")), "linked-documents")
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
