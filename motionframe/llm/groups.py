@@ -176,7 +176,7 @@ def linked_groups(
         "pairs",
     )
     roots = connected(links(compared))
-    most, more = 256, True
+    most, more = 16, True
     while more:
         offered = saved(_left_pairs(shared, small, roots, could, most), "pairs")
         more = offered.agg(F.max("more")).first()[0]

@@ -6,8 +6,8 @@ one. Two documents link when their sets share at least 80% of their union.
 Hashing deals all shingles into segments, more of them for larger sets. What a set holds in one
 segment is a subset. A shingle in only one of two sets spoils one subset, and similar sets differ in
 few, so some subset stays equal (pigeonhole). Not all subsets need an index: with ``d`` differences at
-most, the ``d + 1`` that the fewest sets share are enough, as both sets rank them alike. So
-common passages cost little. Sets of up to nine shingles can differ in one alone. They are
+most, the ``d + 1`` that cost least are enough, as both sets rank them alike: subsets that unusually many
+sets share come last, and large ones, which few share by chance, first. Sets of up to nine shingles can differ in one alone. They are
 looked up whole and with each one shingle left out.
 
 Sets that share such a key are compared in full, but only until their groups are settled.
@@ -34,9 +34,9 @@ from motionframe.llm.word_hashes import mixed, word_hashes
 SHINGLE = 5
 PERCENT = 80
 #: Sets of up to so many shingles have a segment for each; beyond, empty segments can't add up to a miss.
-OWN_SEGMENTS = 255
-#: Segments for each shingle of the largest set of its size band.
-SEGMENTS = 0.36
+OWN_SEGMENTS = 63
+#: The last bits of a key hold the size of its subset, up to 7.
+LARGE = np.uint64(7)
 #: Counters that tell subsets that many sets share, and how many of them travel together.
 SLOTS, CELL = 1 << 20, 1 << 12
 #: Keys for each part of the index.
@@ -90,11 +90,18 @@ def _band_keys(items: np.ndarray, band: int) -> np.ndarray:
     top, seed = (1 << band) - 1, np.uint64(band) * np.uint64(0xC2B2AE3D27D4EB4F & (1 << 56) - 1)
     keys = mixed(items + seed)
     if top > OWN_SEGMENTS:
-        segment = ((keys >> np.uint64(32)) % np.uint64(int(SEGMENTS * top))).astype(np.int64)
+        n_segments = top // 2 if top < 256 else top * 9 // 25  # so many that sets never have too few subsets
+        segment = ((keys >> np.uint64(32)) % np.uint64(n_segments)).astype(np.int64)
         # Sums of 32-bit halves: doubles hold them exactly.
         low, high = (np.bincount(segment, half).astype(np.uint64) for half in (keys & np.uint64(0xFFFFFFFF), mixed(keys) >> np.uint64(32)))
-        keys = (low + (high << np.uint64(32)))[np.bincount(segment) > 0]
-    return mixed(keys)
+        sizes = np.bincount(segment)
+        keys, sizes = (low + (high << np.uint64(32)))[sizes > 0], sizes[sizes > 0]
+        return mixed(keys) & ~LARGE | np.minimum(sizes, 7).astype(np.uint64)
+    return mixed(keys) & ~LARGE | np.uint64(1)
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(3) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -139,7 +146,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             profiles.append(profile(items))
             if seen.new(nodes[-1]):
                 keys += [k for k, _ in subsets(items)]
-        counts += np.bincount((np.concatenate(keys) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        counts += np.bincount(_slots(np.concatenate(keys)), minlength=SLOTS)
         none = [None] * len(nodes)
         yield rows(batch["doc_id"], batch["mark"], nodes, sizes, profiles, none, none)
     cells = counts.reshape(-1, CELL)
@@ -159,12 +166,13 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _index(levels: bytes, part_bits: int) -> Callable:
     """The keys of each set that fewest others share, in order of the parts of the index."""
-    level = np.frombuffer(levels, np.uint8).astype(np.uint64)
+    level = np.frombuffer(levels, np.uint8).astype(np.int64)
+    level = np.maximum(level - int(np.median(level)) - 1, 0).astype(np.uint64)  # 0 for all but unusually full slots
 
     def cheapest(keys: np.ndarray, enough: int) -> np.ndarray:
         if enough >= len(keys):
             return keys
-        ranked = level[(keys % np.uint64(SLOTS)).astype(np.int64)] << np.uint64(58) | keys >> np.uint64(6)
+        ranked = level[_slots(keys)] << np.uint64(58) | (LARGE - (keys & LARGE)) << np.uint64(55) | keys >> np.uint64(9)
         return keys[np.argpartition(ranked, enough - 1)[:enough]]
 
     def parts(keys: list[np.ndarray], nodes: list[bytes]) -> pa.RecordBatch:
