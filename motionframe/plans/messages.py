@@ -7,20 +7,18 @@ topic, which gives the final result a stream would converge to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionframe.plans.comparison import READING_LINE
 from motionframe.functions.text import floor_time
 from motionframe.operators import messages as msg
 from motionframe.operators import bouts, nightly, stats, windows
+from motionframe.operators.watermarks import BATCH_S, WATERMARK_DELAY_S, with_batch_watermark
 from motionframe.plans.landed import duckdb_number
 from motionframe.session import new_run_dir
 from motionframe.sources.tables import sensor_messages
 
-WATERMARK_DELAY_S = 120
-BATCH_S = 60
-
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Messages as text lines with partition, offset and broker time."""
@@ -134,37 +132,6 @@ def approx_users_per_event_minute(spark: SparkSession, folder: str) -> DataFrame
     return stats.approx_distinct_by(readings, "minute_start", "user")
 
 
-def with_batch_watermark(readings: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Attach each message's micro-batch watermark and whether it is late.
-
-    Batches are epoch-aligned one-minute spans of broker time. A batch's
-    watermark is the latest event time of all earlier batches minus the
-    delay, which is what a streaming aggregate with ``withWatermark`` applies
-    when each batch carries one minute of the topic; a message at or before
-    it is late.
-
-    The running maximum is taken over per-batch maxima (one row per minute of
-    the covered span, however many messages), in two levels: within each day,
-    partitioned by day, and across the per-day maxima (one row per day).
-    """
-    batched = readings.withColumn("batch_start", floor_time(F.col("broker_time"), BATCH_S))
-    per_batch = batched.groupBy("batch_start").agg(F.max("event_time").alias("batch_max")).withColumn(
-        "day", floor_time(F.col("batch_start"), 86_400)
-    )
-    within_day = Window.partitionBy("day").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    per_batch = per_batch.withColumn("day_before", F.max("batch_max").over(within_day))
-    per_day = per_batch.groupBy("day").agg(F.max("batch_max").alias("day_max"))
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("day", F.max("day_max").over(earlier_days).alias("days_before"))
-    marks = per_batch.join(per_day, "day").select(
-        "batch_start",
-        (F.greatest("day_before", "days_before") - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"),
-    )
-    joined = batched.join(marks, "batch_start", "left")
-    late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
-    return joined.withColumn("is_late", late)
-
-
 def event_minute_sums_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Minute sums with a two-minute watermark; late messages dropped."""
     marked = with_batch_watermark(usable(spark, folder))
