@@ -202,6 +202,44 @@ def test_license_phrases_and_notices(spark, docs, nothing):
     assert licenses.license_report(docs).count() == docs.count() and licenses.license_report(nothing).count() == 0
 
 
+def test_all_blocks_that_hold_a_notice_are_found(spark):
+    """Made-up texts: notices with words left out, changed, wrapped or doubled, against every run of words."""
+    luck, texts = random.Random(3), []
+    for i in range(120):
+        notice = luck.choice(licenses.TEMPLATES)[3].split()
+        lost = luck.choice((0, 0.1, 0.2, 0.3))
+        held = [w for w in notice if luck.random() >= lost] * luck.choice((1, 1, 3))
+        for _ in range(luck.randint(0, 4)):
+            held.insert(luck.randint(0, len(held)), luck.choice(("the", "of", "new", "license")))
+        filler = ["the", "of", "is", "software", "work", "under", "plain", "words", "to"]
+        around = [[luck.choice(filler) for _ in range(luck.choice((0, 20, 900)))] for _ in range(2)]
+        texts.append(luck.choice((" ", "\n * ")).join(around[0] + held + around[1]))
+    scanned = licenses.scanned_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = licenses.matching_blocks(scanned).join(scanned.select("unit", "doc_id"), "unit")
+    got = {(r.doc_id, r.template, r.start, r.common) for r in found.collect()}
+    want = set()
+    for i, text in enumerate(texts):
+        words = re.findall("[a-z0-9]+", text)
+        for number, (*_, notice) in enumerate(licenses.TEMPLATES):
+            sought, length = set(notice.split()), -(-len(notice.split()) * 5 // 4)
+            for start, word in enumerate(words):
+                common = len(sought.intersection(words[start:start + length])) if word in sought else 0
+                if 5 * common >= 4 * len(sought):
+                    want.add((i, number, start, common))
+    assert got == want and len({w[:2] for w in want}) > 60
+
+
+def test_telling_words_choose_between_licences_but_reject_none(spark):
+    bsd = licenses.TEMPLATES[5][3].split()
+    texts = [
+        " ".join(bsd[2:]), "Licensed under CC BY-SA 4.0, or licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0",
+        "This library is licensed under the GNU Lesser General Public License, version 3", "Released under the Apache License",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.license_report(df).collect()}
+    assert [got[i] for i in range(5)] == ["bsd", "cc-by,cc-by-sa", "cc-by-sa", "gpl,lgpl", "apache"]
+
+
 def test_bloom_cascade_is_exact(spark, nothing):
     keys = spark.range(20_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 11 == 0).alias("listed"))
     filters = url_filter.cascade(keys)
