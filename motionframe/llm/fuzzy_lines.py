@@ -12,7 +12,7 @@ occurrence in the least doc_id and line stays.
 SimHashes that share two blocks are each compared with two of them, and so are lines of one
 SimHash. This first pass joins most lines of large groups with few comparisons. An exact search
 then finds all pairs between different groups: put in one order, rare ones first, the words of
-two lines that count as a pair share one of the first fifth and one more (prefix filter).
+two lines that count as a pair share two of the first fifth and two more (prefix filter).
 
 Lines without a letter never count as repeated. Null texts have no lines. Rows equal in doc_id and text count as
 one document.
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from motionframe.llm.common import let, saved
 from motionframe.llm.components import connected
-from motionframe.llm.url_filter import bloom_filter
 
 SIMILARITY = 0.8
 FEWEST_WORDS = 8
@@ -43,11 +42,23 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 WORD = rf"[\p{{L}}&&[{UNSPACED}]]|[\p{{L}}&&[^{UNSPACED}]]+"
 #: Counters that tell common words from rare ones.
 SLOTS = 1 << 14
+#: Words found less than 2 ** RARE times are rare.
+RARE = 5
+#: Lines of more words are long. Those of over four fifths of it are treated both ways, so that similar lines meet.
+LONG = 150
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    """doc_id, body, line_no, node and words (joined by spaces) of every line with a letter."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("node", F.xxhash64(F.array_join(_words(F.col("line")), " ")))
+    words = let(F.array_join(_words(F.col("line")), " "), lambda w: F.struct(F.xxhash64(w).alias("node"), w.alias("words")))
+    return saved(lines.select("doc_id", "body", "line_no", words.alias("found")).select("doc_id", "body", "line_no", "found.*").where("words <> ''"), "lines")
+
+
+def _different(lines: DataFrame) -> DataFrame:
+    """node, words and simhash of every different line."""
+    once = lines.select("node", "words").dropDuplicates(["node"])
+    return saved(once.select("node", "words", simhash(F.col("words")).alias("simhash")), "different-lines")
 
 
 def _words(line: Column) -> Column:
@@ -85,10 +96,10 @@ def _keys(simhash: Column) -> Column:
     return F.array(*(F.shiftleft(parts[a], 13).bitwiseOR(parts[b]).bitwiseOR(F.lit(i << 26)) for i, (a, b) in enumerate(pairs)))
 
 
-def _letters(line: Column) -> Column:
+def _letters(words: Column) -> Column:
     """A string with one character for each word, so that edit distance counts words."""
     code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(50_000)) + 256), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(_words(line), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(words, " "), code), "")), "UTF-16BE")
 
 
 def _candidates(places: DataFrame) -> DataFrame:
@@ -119,29 +130,39 @@ def _candidates(places: DataFrame) -> DataFrame:
     return equal.union(close.join(named("x", "a"), "x").join(named("y", "b"), "y").select("a", "b")).distinct()
 
 
-def _first_words(docs: DataFrame) -> DataFrame:
-    """node, word: the first words of each line in one order of all words; also its size and parities.
+def _first_words(lines: DataFrame) -> DataFrame:
+    """node, key: each line's first words in one order of all words, rare ones first; also its size and parities.
 
-    Any order finds all pairs. With rare words first, few other lines share them.
-    ``parities`` has a bit for each 64th of all words: whether the line holds an odd number of them.
+    Similar lines share two of the first fifth and two more, so common words count in pairs. Words
+    count alone where they are rare, in lines of few different words, and in long lines, which have
+    too many pairs. ``parities`` has a bit for each 64th of all words: whether the line holds an odd
+    number of them.
     """
-    hashes = lambda line: F.transform(_words(line), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.split("words", " "), lambda w: F.xxhash64(w))
     slot = lambda h: F.pmod(h, F.lit(SLOTS)).cast("int")
-    counted = _lines(docs).select(F.explode(hashes(F.col("line"))).alias("h")).groupBy(slot(F.col("h")).alias("slot")).count()
+    counted = lines.select(F.explode(hashes).alias("h")).groupBy(slot(F.col("h")).alias("slot")).count()
     levels = ["0"] * SLOTS
     for at, n in counted.collect():  # at most one row per slot
         levels[at] = str(n.bit_length())
     known = F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
     ranked = lambda h: F.shiftleft(F.get(known, slot(h)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
     bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-    found = let(hashes(F.col("line")), lambda h: F.struct(
+    found = let(hashes, lambda h: F.struct(
         F.size(h).alias("size"),
         F.aggregate(h, F.lit(0).cast("long"), lambda s, x: s.bitwiseXOR(bit(x))).alias("parities"),
-        F.slice(F.sort_array(F.array_distinct(F.transform(h, ranked))), F.lit(1), _allowed(F.size(h)) + 1).alias("words"),
+        F.sort_array(F.array_distinct(F.transform(h, ranked))).alias("all"),
     ))
-    return _lines(docs).select("node", found.alias("found")).select(
-        "node", "found.size", "found.parities", F.explode("found.words").alias("word")
-    ).distinct()
+    rows = lines.select("node", found.alias("found")).select("node", "found.*")
+    k = _allowed(F.col("size"))
+    alone = (F.size("all") <= k + 1) | (F.col("size") > SIMILARITY * LONG)
+    rare = lambda w: F.shiftrightunsigned(w, 56) <= RARE
+    singles = F.filter(F.slice("all", F.lit(1), k + 1), lambda w: alone | rare(w))
+    first = F.slice("all", F.lit(1), k + 2)
+    pairs = F.flatten(F.transform(first, lambda w, i: F.when(rare(w), F.array().cast("array<bigint>")).otherwise(
+        F.transform(F.slice(first, i + 2, F.size(first)), lambda other: F.xxhash64(w, other))
+    )))
+    keys = F.when(F.col("size") <= LONG, F.concat(singles, pairs)).otherwise(singles)
+    return rows.select("node", "size", "parities", F.explode(F.array_distinct(keys)).alias("key"))
 
 
 def _allowed(size: Column) -> Column:
@@ -156,8 +177,8 @@ def _left_pairs(first_words: DataFrame, roots: DataFrame) -> DataFrame:
     apart = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
     change = F.abs(F.col("x.size") - F.col("y.size"))
     could = apart + change <= 2 * _allowed(F.greatest("x.size", "y.size"))
-    same_word = F.col("x.word") == F.col("y.word")
-    return x.join(y, same_word & (F.col("x.node") > F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & could).select(
+    same_key = F.col("x.key") == F.col("y.key")
+    return x.join(y, same_key & (F.col("x.node") > F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & could).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")
     ).distinct()
 
@@ -167,37 +188,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     The one occurrence of each group that stays is not among them.
     """
-    return _repeated(docs, _places(docs))
-
+    return _repeated(_lines(docs))
 
-def _places(docs: DataFrame) -> DataFrame:
-    return saved(_lines(docs).select("doc_id", "body", "line_no", "node", simhash(F.col("line")).alias("simhash")), "lines")
 
-
-def _similar(docs: DataFrame, pairs: DataFrame, n_places: int) -> DataFrame:
+def _similar(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of lines that are similar enough."""
-    wanted = saved(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted-lines")
-    n = wanted.count()
-    few = bloom_filter(wanted.select(F.col("node").alias("key")), n, n_places) if n else None
-    bodies = _lines(docs).select("node", "line")
-    texts = saved(
-        # The filter spares most lines the shuffle of the join; without it the join does all.
-        (bodies.where(few.holds(F.col("node"))) if few else bodies).join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", _letters(F.col("line")).alias("letters")),
-        "line-texts",
-    )
-    compared = pairs.join(texts.select(F.col("node").alias("a"), F.col("letters").alias("x")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("letters").alias("y")), "b"
-    )
+    letters = lines.select("node", _letters(F.col("words")).alias("letters"))
+    compared = pairs.join(letters.toDF("a", "x"), "a").join(letters.toDF("b", "y"), "b")
     near = F.call_function("levenshtein", F.col("x"), F.col("y"), _allowed(F.greatest(F.length("x"), F.length("y")))) >= 0
     return compared.where(near).select("a", "b")
 
 
-def _repeated(docs: DataFrame, places: DataFrame) -> DataFrame:
-    n_places = places.count()
-    roots = connected(_similar(docs, saved(_candidates(places), "line-pairs"), n_places))
-    left = saved(_left_pairs(saved(_first_words(docs), "first-words"), roots), "line-pairs")
+def _repeated(places: DataFrame) -> DataFrame:
+    lines = _different(places)
+    roots = connected(_similar(lines, saved(_candidates(lines), "line-pairs")))
+    left = saved(_left_pairs(saved(_first_words(lines), "first-words"), roots), "line-pairs")
     known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    roots = connected(known.union(_similar(docs, left, n_places)))
+    roots = connected(known.union(_similar(lines, left)))
     grouped = saved(
         places.join(roots, "node", "left").select("doc_id", "body", "line_no", F.coalesce("root", "node").alias("group")), "line-groups"
     )
@@ -208,10 +215,10 @@ def _repeated(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document with lines: doc_id, n_lines (with a letter), n_repeated and their numbers from 0."""
-    places = _places(docs)
+    places = _lines(docs)
     numbers = F.array_sort(F.collect_set("line_no"))
     all_lines = places.groupBy("doc_id", "body").agg(F.size(F.collect_set("line_no")).cast("long").alias("n_lines"))
-    found = _repeated(docs, places).groupBy(F.col("doc_id").alias("of"), F.col("body").alias("hash")).agg(numbers.alias("repeated_lines"))
+    found = _repeated(places).groupBy(F.col("doc_id").alias("of"), F.col("body").alias("hash")).agg(numbers.alias("repeated_lines"))
     joined = all_lines.join(found, (F.col("body") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("of")), "left")
     lines = F.coalesce("repeated_lines", F.array().cast("array<int>"))
     return joined.select("doc_id", "n_lines", F.size(lines).cast("long").alias("n_repeated"), lines.alias("repeated_lines"))
