@@ -5,12 +5,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motionframe.operators import consolidation, features
+from motionframe.functions.grammar import READING_FIELDS
+from motionframe.functions.text import decode_utf8
+from motionframe.operators import consolidation, erasure, features, outliers, redelivery
 from motionframe.plans.landed import READINGS_CTE, duckdb_is_number, duckdb_number
 from motionframe.plans.messages import MESSAGE_READINGS_CTE
 from motionframe.session import new_run_dir
-from motionframe.sources.tables import reading_log, reading_table, sensor_lines, sensor_messages
+from motionframe.sources.tables import read_table, reading_log, reading_table, sensor_lines, sensor_messages
+
+#: The tables that hold readings or figures of single users.
+USER_TABLES = ("sensor_lines", "sensor_messages", "reading_log", "header_csv_lines", "reading_table", "user_totals")
+
+
+def _saved(df: DataFrame, label: str) -> DataFrame:
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def reading_consolidation(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +39,34 @@ def reading_consolidation(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-second motion features per user and activity."""
-    path = new_run_dir(spark, "uptime-readings")
-    features.uptime_readings(sensor_lines(spark, folder)).write.parquet(path)
-    return features.window_features(spark.read.parquet(path))
+    return features.window_features(_saved(features.uptime_readings(sensor_lines(spark, folder)), "uptime-readings"))
+
+
+def device_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each user's median strength lies from that of other users, over landed lines and messages."""
+    landed = sensor_lines(spark, folder).select(F.col("value").alias("line"))
+    topic = sensor_messages(spark, folder).select(decode_utf8(F.col("value")).alias("line"))
+    return outliers.outlier_scores(_saved(outliers.strengths(landed.union(topic)), "strengths"), _saved)
+
+
+def redelivery_free_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid landed readings without those that a re-delivered file brings a second time.
+
+    Beside the table lies ``overlapping_files``: each pair of such files with the number of lines they share.
+    """
+    run = new_run_dir(spark, "redelivery-free")
+    readings = _saved(redelivery.typed_lines(sensor_lines(spark, folder)), "typed-lines")
+    shared = _saved(redelivery.shared_lines(readings, _saved), "redelivered-lines")
+    redelivery.overlapping_files(shared).write.parquet(os.path.join(run, "overlapping_files"))
+    kept = redelivery.without_redelivered(readings, shared).select("line_id", "file_name", *READING_FIELDS)
+    kept.write.parquet(os.path.join(run, "readings"))
+    return spark.read.parquet(os.path.join(run, "readings"))
+
+
+def erase_user(spark: SparkSession, folder: str, user: str = "1207") -> DataFrame:
+    """Write all tables anew without ``user``; per table the rows removed and kept."""
+    tables = {name: read_table(spark, folder, name) for name in USER_TABLES}
+    return erasure.erase_user(tables, user, new_run_dir(spark, "erased"))
 
 
 _LOG_AXES = ", ".join(f"{duckdb_number(a)} AS {a}" for a in ("xaxis", "yaxis", "zaxis"))
@@ -71,3 +108,34 @@ SELECT "user", activity, window_no, count(*) AS reading_count, {_AXIS_FEATURES},
        avg(sqrt(xaxis * xaxis + yaxis * yaxis + zaxis * zaxis)) AS resultant_avg
 FROM centred GROUP BY "user", activity, window_no
 """
+
+DEVICE_OUTLIER_SCORES_SQL = MESSAGE_READINGS_CTE + f"""
+, axes AS (
+  SELECT "user", xaxis, yaxis, zaxis FROM readings
+  UNION ALL SELECT f[1], xaxis, yaxis, zaxis FROM (SELECT f, {_SPLIT} FROM (SELECT string_split(value, ',') AS f FROM sensor_lines) WHERE {_SPLIT_VALID})
+), users AS (
+  SELECT "user", count(*) AS reading_count, median(sqrt(xaxis * xaxis + yaxis * yaxis + zaxis * zaxis)) AS median_strength
+  FROM axes WHERE isfinite(xaxis) AND isfinite(yaxis) AND isfinite(zaxis) GROUP BY "user"
+), distances AS (
+  SELECT *, abs(median_strength - (SELECT median(median_strength) FROM users)) AS apart FROM users
+)
+SELECT "user", reading_count, median_strength, apart / nullif((SELECT median(apart) FROM distances), 0) AS score FROM distances
+"""
+
+REDELIVERY_FREE_READINGS_SQL = READINGS_CTE + """
+, texts AS (
+  SELECT r.*, regexp_replace(l.value, '\\r$', '') AS line FROM readings r JOIN sensor_lines l USING (line_id)
+), entries AS (
+  SELECT DISTINCT file_name, line FROM texts
+), files AS (
+  SELECT file_name, count(DISTINCT line) AS size, min(arrived_at) AS at FROM texts GROUP BY file_name
+), redelivered AS (
+  SELECT a.file_name AS earlier, b.file_name AS later
+  FROM entries a JOIN entries b ON a.line = b.line JOIN files x ON x.file_name = a.file_name JOIN files y ON y.file_name = b.file_name
+  WHERE (x.at, x.file_name) < (y.at, y.file_name)
+  GROUP BY a.file_name, b.file_name HAVING 2 * count(*) >= min(least(x.size, y.size))
+), again AS (
+  SELECT DISTINCT o.later AS file_name, e.line FROM redelivered o JOIN entries e ON e.file_name = o.earlier
+)
+SELECT line_id, file_name, "user", activity, "timestamp", xaxis, yaxis, zaxis FROM texts ANTI JOIN again USING (file_name, line)
+"""

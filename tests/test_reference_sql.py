@@ -39,6 +39,8 @@ CASES = [
     (messages.nightly_activity_report, messages.NIGHTLY_ACTIVITY_REPORT_SQL),
     (readings.reading_consolidation, readings.READING_CONSOLIDATION_SQL),
     (readings.activity_window_features, readings.ACTIVITY_WINDOW_FEATURES_SQL),
+    (readings.device_outlier_scores, readings.DEVICE_OUTLIER_SCORES_SQL),
+    (readings.redelivery_free_readings, readings.REDELIVERY_FREE_READINGS_SQL),
     (messages.user_activity_minutes, messages.USER_ACTIVITY_MINUTES_SQL),
 ]
 VIEWS = ["sensor_lines", "sensor_messages", "reading_table", "reading_log"]
