@@ -167,6 +167,27 @@ def test_texts_encoded_by_runs_equal_whole_texts():
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == whole
 
 
+def test_random_texts_encoded_together_equal_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_KNOWN", 20_000)  # so that known runs are dropped too
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    luck = random.Random(5)
+    parts = [*"ab'\u00e91, .\n\t\u3000\x85\xa0\x1c_-\u4e2d", "  ", " ", " ", " ", "'ll", " the", "\r\n", "<|endoftext|>", "word" * 12]
+    texts = ["".join(luck.choices(parts, k=luck.randint(0, 12))) for _ in range(5000)]  # made up
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    found = [x for i in range(0, len(texts), 700) for x in encoder.encode(texts[i : i + 700])]
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == whole
+
+
+def test_each_different_word_is_cut_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    cut = []
+    monkeypatch.setattr(token_files, "RUN", type("Run", (), {"findall": lambda _, t, run=token_files.RUN: cut.append(len(t)) or run.findall(t)})())
+    encoder.encode(["one two, three " * 50 + "end"] * 100)
+    assert sum(cut) < 1000
+
+
 def test_token_files_round_trip(docs, nothing, scratch):
     from tokenizers import Tokenizer
 
