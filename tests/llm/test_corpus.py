@@ -1,9 +1,11 @@
 """Corpus operators on small made-up documents, odd ones included."""
 
+import io
 import os
 import random
 import re
 import zlib
+from contextlib import redirect_stdout
 
 import numpy as np
 import pytest
@@ -22,6 +24,7 @@ from motionframe.llm import (
     token_files,
     url_filter,
 )
+from motionframe.llm.common import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, node string"
 
@@ -155,6 +158,33 @@ def test_mix_reaches_targets_and_repeats(spark, docs, nothing):
     assert mixing.mix_report(nothing).count() == 0
 
 
+@pytest.mark.parametrize("most_sources", [10, 0])
+def test_mixed_documents_come_as_often_as_reported(spark, monkeypatch, most_sources):
+    monkeypatch.setattr(mixing, "MOST_SOURCES", most_sources)
+    rows = [(i, prose(i, i % 40), f"s{i % 4}" if i % 5 else None) for i in range(600)] + [(7, prose(7, 7), "s3"), (601, None, "s1")]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    mixed = mixing.mixed_documents(many)
+    with redirect_stdout(io.StringIO()) as plan:
+        mixed.explain()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    wanted = mixing.mix_report(many).where("taken > 0").selectExpr("doc_id", "taken div size as n").groupBy("doc_id").agg(F.sum("n"))
+    assert sorted(map(tuple, mixed.groupBy("doc_id").count().collect())) == sorted(map(tuple, wanted.collect()))
+    if most_sources:  # texts stay where they are, however many units there are
+        assert "hashpartitioning" not in plan.getvalue()
+
+
+def test_quality_rules_write_no_copy_of_the_texts(docs, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality_rules, "saved", lambda df, label: written.append(df.schema.simpleString()) or saved(df, label))
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    kept = quality_rules.keep_good(docs, labels)
+    report = quality_rules.quality_report(docs, labels)
+    assert kept.columns == docs.columns and kept.count() == report.where("kept").count() > 0
+    assert not any("text:" in columns for columns in written)
+
+
 def test_texts_encoded_by_runs_equal_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = token_files.Encoder(file.read())
