@@ -347,6 +347,15 @@ def test_lines_with_replaced_words_are_all_found(spark):
     assert {r.doc_id for r in fuzzy_lines.line_report(df).collect() if r.n_repeated} == set(range(100, 160))
 
 
+def test_lines_of_fairly_rare_words_have_few_keys(spark):
+    """Made-up lines whose words are found 100 times each: a key for each word that counts, none for pairs."""
+    luck, known = random.Random(7), [f"{a}{b}" for a in "abcdefghijklmno" for b in "abcdefghijklmnopqrst"]
+    lines = [words[i : i + 50] for _ in range(100) for words in [luck.sample(known, 300)] for i in range(0, 300, 50)]
+    df = spark.createDataFrame([(i, i, " ".join(w)) for i, w in enumerate(lines)], "node long, root long, words string")
+    first = fuzzy_lines._first_words(df)
+    assert sum(fuzzy_lines._word_keys(first, part).count() for part in range(fuzzy_lines.PARTS)) == 11 * len(lines)
+
+
 def test_short_lines_repeat_by_their_words(spark):
     texts = ["Page 3 of 10", "page 4 of 10\r", "Page of", "版权所有不得转载本文", "版权所有不得转载此文", "版权"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
