@@ -356,6 +356,17 @@ def test_lines_of_fairly_rare_words_have_few_keys(spark):
     assert sum(fuzzy_lines._word_keys(first, part).count() for part in range(fuzzy_lines.PARTS)) == 11 * len(lines)
 
 
+def test_keys_of_common_words_are_joined_in_more_parts(spark):
+    """Made-up lines whose words are found 300 times each, so that they count in pairs: 66 keys a line."""
+    luck, known = random.Random(8), [f"{a}{b}" for a in "abcdefghijklmno" for b in "abcdefghijklmnopqrst"]
+    lines = [words[i : i + 50] for _ in range(300) for words in [luck.sample(known, 300)] for i in range(0, 300, 50)]
+    df = spark.createDataFrame([(i, i, " ".join(w)) for i, w in enumerate(lines)], "node long, root long, words string")
+    first = fuzzy_lines._first_words(df).cache()
+    parts = fuzzy_lines._parts(first)
+    sizes = [fuzzy_lines._word_keys(first, part, parts).count() for part in range(parts)]
+    assert parts == 22 and sum(sizes) == 66 * len(lines) and max(sizes) < 66 * len(lines) / 4
+
+
 def test_short_lines_repeat_by_their_words(spark):
     texts = ["Page 3 of 10", "page 4 of 10\r", "Page of", "版权所有不得转载本文", "版权所有不得转载此文", "版权"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
